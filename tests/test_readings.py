@@ -1,0 +1,11 @@
+from aerolake.plans import oracle_sql, readings
+from tests.oracle import assert_same
+
+
+def test_daily_average_matches_sql(spark, small):
+    n = assert_same(readings.daily_average(spark, small), small, oracle_sql.DAILY_AVERAGE_SQL)
+    assert n > 0
+
+
+def test_daily_average_on_odd_rows(spark, odd):
+    assert_same(readings.daily_average(spark, odd), odd, oracle_sql.DAILY_AVERAGE_SQL)
