@@ -37,7 +37,7 @@ def newest_runs(landed: DataFrame) -> DataFrame:
 
 def current_landing(landed: DataFrame) -> DataFrame:
     """Rows of each key's newest run, unchanged, duplicates inside the run kept."""
-    return landed.join(newest_runs(landed), KEY + ["run_id"], "left_semi")
+    return landed.join(newest_runs(landed), KEY + ["run_id"], "left_semi").select(*landed.columns)
 
 
 def normalised(landed: DataFrame) -> DataFrame:

@@ -35,3 +35,371 @@ WITH {CLEAN_READINGS_CTE}
 SELECT measurement_date, station_number, formula, avg(value) AS avg_value, count(value) AS n_value
 FROM clean GROUP BY ALL
 """
+
+DAILY_AVERAGE_FOR_DAY_RANGE_SQL = f"""
+WITH {CLEAN_READINGS_CTE}
+SELECT measurement_date, station_number, formula, avg(value) AS avg_value, count(value) AS n_value
+FROM clean WHERE measurement_date BETWEEN DATE '2024-11-01' AND DATE '2024-11-30' GROUP BY ALL
+"""
+
+# Length in hours of a local day, as a template over the day's expression.
+DAY_HOURS = ("CAST((epoch(timezone('Europe/Amsterdam', CAST({day} + 1 AS TIMESTAMP))) "
+             "- epoch(timezone('Europe/Amsterdam', CAST({day} AS TIMESTAMP)))) / 3600 AS INTEGER)")
+
+STATION_DAY_COVERAGE_SQL = f"""
+WITH {CLEAN_READINGS_CTE},
+c AS (
+  SELECT measurement_date, station_number, formula,
+         CAST(count(DISTINCT CASE WHEN value IS NOT NULL THEN floor(epoch(timestamp_measured) / 3600) END) AS INTEGER) AS n_hours
+  FROM clean GROUP BY ALL)
+SELECT measurement_date, station_number, formula, n_hours,
+       {DAY_HOURS.format(day='measurement_date')} AS day_hours,
+       n_hours / {DAY_HOURS.format(day='measurement_date')} AS coverage
+FROM c
+"""
+
+INCOMPLETE_STATION_DAYS_SQL = f"""
+WITH {CLEAN_READINGS_CTE},
+measured AS (
+  SELECT measurement_date, station_number, formula,
+         CAST(count(DISTINCT CASE WHEN value IS NOT NULL THEN floor(epoch(timestamp_measured) / 3600) END) AS INTEGER) AS n_hours
+  FROM clean GROUP BY ALL),
+station_days AS (SELECT DISTINCT measurement_date, station_number FROM clean),
+expected AS (
+  SELECT DISTINCT sd.measurement_date, sd.station_number, unnest(s.components) AS formula
+  FROM station_days sd JOIN stations s USING (station_number)),
+j AS (
+  SELECT e.measurement_date, e.station_number, e.formula, coalesce(m.n_hours, 0) AS n_hours,
+         {DAY_HOURS.format(day='e.measurement_date')} AS day_hours
+  FROM expected e LEFT JOIN measured m USING (measurement_date, station_number, formula))
+SELECT measurement_date, station_number, formula, n_hours, day_hours, n_hours / day_hours AS coverage
+FROM j WHERE n_hours / day_hours < 0.75
+"""
+
+DAILY_COMPONENT_STATS_SQL = f"""
+WITH {CLEAN_READINGS_CTE}
+SELECT measurement_date, formula,
+       count(DISTINCT CASE WHEN value IS NOT NULL THEN station_number END) AS n_stations,
+       count(value) AS n_values, min(value) AS min_value, max(value) AS max_value,
+       avg(value) AS avg_value, stddev_samp(value) AS stddev_value
+FROM clean GROUP BY ALL
+"""
+
+PIVOT_COMPONENTS_SQL = f"""
+WITH {CLEAN_READINGS_CTE}
+SELECT measurement_date, station_number,
+       avg(value) FILTER (WHERE formula = 'PM10') AS pm10, avg(value) FILTER (WHERE formula = 'PM25') AS pm25,
+       avg(value) FILTER (WHERE formula = 'NO2') AS no2, avg(value) FILTER (WHERE formula = 'O3') AS o3,
+       avg(value) FILTER (WHERE formula = 'NO') AS no, avg(value) FILTER (WHERE formula = 'SO2') AS so2,
+       avg(value) FILTER (WHERE formula = 'CO') AS co, avg(value) FILTER (WHERE formula = 'NH3') AS nh3
+FROM clean GROUP BY ALL
+"""
+
+HOURLY_AVERAGE_SQL = f"""
+WITH {CLEAN_READINGS_CTE}
+SELECT station_number, formula, to_timestamp(floor(epoch(timestamp_measured) / 3600) * 3600) AS hour_start,
+       avg(value) AS avg_value, count(value) AS n_value
+FROM clean GROUP BY ALL
+"""
+
+ENRICH_WITH_STATIONS_SQL = f"""
+WITH {CLEAN_READINGS_CTE}
+SELECT c.measurement_date, c.station_number, c.formula, c.timestamp_measured, c.value,
+       s.station_code, trim(s.name, {TRIM_CHARS}) AS station_name, s.network, s.station_type, s.municipality
+FROM clean c LEFT JOIN stations s USING (station_number)
+"""
+
+CONSOLIDATE_READINGS_SQL = f"""
+WITH {CLEAN_READINGS_CTE}
+SELECT measurement_date, station_number, formula, timestamp_measured, value, partition_key, run_id FROM clean
+"""
+
+LATEST_FETCH_PER_KEY_SQL = f"""
+WITH {CLEAN_READINGS_CTE}
+SELECT partition_key, station_number, formula, timestamp_measured, value, run_id, fetched_at FROM cur
+"""
+
+# One row per request_id, with outcome, record count and success flag.
+REQUESTS_CTE = """
+req AS (SELECT DISTINCT ON (request_id) * FROM api_responses),
+judged AS (
+  SELECT *, CASE WHEN status_code = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+                 THEN json_array_length(body) END AS n_records
+  FROM req),
+outs AS (
+  SELECT *, CASE WHEN status_code IS NULL THEN 'timeout' WHEN status_code <> 200 THEN 'http_error'
+                 WHEN n_records IS NULL THEN 'bad_body' WHEN n_records = 0 THEN 'empty' ELSE 'ok' END AS outcome,
+            n_records IS NOT NULL AS succeeded
+  FROM judged),
+finals AS (
+  SELECT *, row_number() OVER (PARTITION BY partition_key, station_number
+                               ORDER BY requested_at DESC, request_id DESC) AS rn,
+            count(*) OVER (PARTITION BY partition_key, station_number) AS n_attempts,
+            bool_or(succeeded) OVER (PARTITION BY partition_key, station_number) AS ever_succeeded
+  FROM outs)
+"""
+
+FETCH_FAILURE_SPLIT_SQL = f"""
+WITH {REQUESTS_CTE}
+SELECT request_id, partition_key, station_number, attempt, status_code, outcome,
+       CAST(n_records AS INTEGER) AS n_records
+FROM outs
+"""
+
+FINAL_ATTEMPT_PER_KEY_SQL = f"""
+WITH {REQUESTS_CTE}
+SELECT partition_key, station_number, request_id, run_id, requested_at, status_code, succeeded,
+       n_attempts, ever_succeeded
+FROM finals WHERE rn = 1
+"""
+
+GRID_CTE = """
+grid AS (
+  SELECT strftime(d, '%Y-%m-%d') AS partition_key, s.station_number, s.network
+  FROM generate_series(TIMESTAMP '2024-10-20', TIMESTAMP '2025-04-19', INTERVAL 1 DAY) g(d), stations s)
+"""
+
+PARTITION_GRID_SQL = f"WITH {GRID_CTE} SELECT partition_key, station_number, network FROM grid"
+
+KEY_STATUS_GRID_SQL = f"""
+WITH {REQUESTS_CTE}, {GRID_CTE},
+landed AS (SELECT DISTINCT partition_key, station_number FROM landed_records),
+k AS (
+  SELECT partition_key, station_number,
+         bool_or(succeeded AND n_records > 0) AS ever_records,
+         bool_or(succeeded AND n_records = 0) AS ever_empty
+  FROM outs GROUP BY ALL)
+SELECT g.partition_key, g.station_number,
+       CASE WHEN l.partition_key IS NOT NULL OR coalesce(k.ever_records, false) THEN 'landed'
+            WHEN coalesce(k.ever_empty, false) THEN 'empty'
+            WHEN k.partition_key IS NOT NULL THEN 'failed'
+            ELSE 'never_requested' END AS status
+FROM grid g
+LEFT JOIN landed l USING (partition_key, station_number)
+LEFT JOIN k USING (partition_key, station_number)
+"""
+
+MISSING_PARTITIONS_SQL = f"""
+WITH {REQUESTS_CTE}, {GRID_CTE},
+covered AS (
+  SELECT partition_key, station_number FROM landed_records
+  UNION SELECT partition_key, station_number FROM outs WHERE succeeded),
+last AS (SELECT partition_key, station_number, status_code, n_attempts FROM finals WHERE rn = 1)
+SELECT g.partition_key, g.station_number, coalesce(l.n_attempts, 0) AS n_attempts, l.status_code AS last_status
+FROM grid g
+LEFT JOIN last l USING (partition_key, station_number)
+WHERE (g.partition_key, g.station_number) NOT IN (SELECT (partition_key, station_number) FROM covered)
+"""
+
+STATION_FAILURE_RATES_SQL = f"""
+WITH {REQUESTS_CTE},
+r AS (SELECT station_number, count(*) AS n_requests, count(*) FILTER (WHERE NOT succeeded) AS n_failed,
+             count(DISTINCT partition_key) AS n_keys FROM outs GROUP BY ALL),
+f AS (SELECT station_number, count(*) FILTER (WHERE NOT succeeded) AS n_keys_failed
+      FROM finals WHERE rn = 1 GROUP BY ALL)
+SELECT station_number, n_requests, n_failed, n_failed / n_requests AS failure_rate, n_keys, n_keys_failed
+FROM r JOIN f USING (station_number)
+"""
+
+DAILY_FETCH_SUMMARY_SQL = f"""
+WITH {REQUESTS_CTE},
+f AS (SELECT * FROM finals WHERE rn = 1)
+SELECT partition_key, count(*) AS n_keys,
+       count(*) FILTER (WHERE succeeded AND n_records > 0) AS n_ok,
+       count(*) FILTER (WHERE succeeded AND n_records = 0) AS n_empty,
+       count(*) FILTER (WHERE NOT succeeded) AS n_failed,
+       sum(n_attempts) AS n_requests
+FROM f GROUP BY ALL
+"""
+
+BACKFILL_PROGRESS_SQL = f"""
+WITH {REQUESTS_CTE},
+k AS (SELECT backfill_id, partition_key, station_number, bool_or(succeeded) AS ok
+      FROM outs WHERE backfill_id IS NOT NULL GROUP BY ALL),
+kk AS (SELECT backfill_id, count(*) AS n_keys, count(*) FILTER (WHERE ok) AS n_keys_ok FROM k GROUP BY ALL),
+r AS (SELECT backfill_id, count(*) AS n_requests, min(requested_at) AS first_requested_at,
+             max(requested_at) AS last_requested_at, min(partition_key) AS first_day, max(partition_key) AS last_day
+      FROM outs WHERE backfill_id IS NOT NULL GROUP BY ALL)
+SELECT backfill_id, n_keys, n_keys_ok, n_keys - n_keys_ok AS n_keys_failed, n_requests,
+       first_requested_at, last_requested_at, first_day, last_day
+FROM kk JOIN r USING (backfill_id)
+"""
+
+REQUEST_BUDGET_CHECK_SQL = f"""
+WITH {REQUESTS_CTE},
+sc AS (
+  SELECT 'all' AS scope, CAST(NULL AS VARCHAR) AS backfill_id, request_id, requested_at FROM outs
+  UNION ALL
+  SELECT CASE WHEN backfill_id IS NULL THEN 'scheduled' ELSE 'backfill' END, backfill_id, request_id, requested_at
+  FROM outs),
+win AS (
+  SELECT a.scope, a.backfill_id, a.request_id, count(*) AS c
+  FROM sc a JOIN sc b ON a.scope = b.scope AND a.backfill_id IS NOT DISTINCT FROM b.backfill_id
+   AND b.requested_at >= a.requested_at AND b.requested_at < a.requested_at + INTERVAL 5 MINUTE
+  GROUP BY ALL)
+SELECT scope, backfill_id, count(*) AS n_requests, max(c) AS max_in_window, max(c) > 100 AS over_budget
+FROM win GROUP BY scope, backfill_id
+"""
+
+RETRY_OUTCOMES_SQL = f"""
+WITH {REQUESTS_CTE},
+c AS (SELECT attempt, status_code, count(*) AS n_requests FROM outs GROUP BY ALL)
+SELECT attempt, status_code, n_requests, n_requests / sum(n_requests) OVER (PARTITION BY attempt) AS share FROM c
+"""
+
+STATIONS_WITHOUT_DATA_SQL = f"""
+WITH {REQUESTS_CTE}
+SELECT s.station_number, s.network,
+       (SELECT count(*) FROM outs o WHERE o.station_number = s.station_number) AS n_requests,
+       (SELECT count(*) FROM outs o WHERE o.station_number = s.station_number
+         AND (o.status_code IS NULL OR o.status_code <> 200)) AS n_failed
+FROM stations s
+WHERE s.station_number NOT IN (SELECT station_number FROM landed_records)
+  AND s.station_number NOT IN (SELECT station_number FROM outs WHERE succeeded AND n_records > 0)
+"""
+
+# One row per element of every succeeded response, typed.
+ELEMENTS_CTE = f"""
+{REQUESTS_CTE},
+elems AS (
+  SELECT request_id, partition_key, station_number AS key_station, run_id, requested_at,
+         unnest(from_json(body, '[{{"station_number": "BIGINT", "formula": "VARCHAR", "value": "DOUBLE",
+                                    "timestamp_measured": "VARCHAR", "unit": "VARCHAR"}}]')) AS e
+  FROM outs WHERE succeeded)
+"""
+
+UNPACK_RECORDS_SQL = f"""
+WITH {ELEMENTS_CTE}
+SELECT request_id, e.station_number AS station_number, e.formula AS formula,
+       TRY_CAST(e.timestamp_measured AS TIMESTAMPTZ) AS timestamp_measured, e.value AS value, e.unit AS unit
+FROM elems
+"""
+
+STAMP_PARTITION_KEY_SQL = f"""
+WITH {ELEMENTS_CTE}
+SELECT request_id, partition_key, key_station AS station_number, e.station_number AS record_station_number,
+       e.formula AS formula, TRY_CAST(e.timestamp_measured AS TIMESTAMPTZ) AS timestamp_measured,
+       e.value AS value, e.station_number = key_station AS station_matches
+FROM elems
+"""
+
+CONCAT_PARTITIONS_SQL = f"""
+WITH {ELEMENTS_CTE}
+SELECT 'landing' AS source, partition_key, station_number, formula, timestamp_measured, value,
+       CAST(NULL AS VARCHAR) AS unit, run_id, fetched_at
+FROM landed_records
+UNION ALL
+SELECT 'response', partition_key, key_station, e.formula, TRY_CAST(e.timestamp_measured AS TIMESTAMPTZ),
+       e.value, e.unit, run_id, requested_at
+FROM elems
+"""
+
+PACK_RECORDS_SQL = """
+SELECT partition_key, station_number, run_id, max(fetched_at) AS fetched_at,
+       list({'formula': formula, 'timestamp_measured': timestamp_measured, 'value': value}
+            ORDER BY timestamp_measured ASC NULLS FIRST, formula ASC NULLS FIRST, value ASC NULLS FIRST) AS records,
+       CAST(count(*) AS INTEGER) AS n_records
+FROM landed_records GROUP BY partition_key, station_number, run_id
+"""
+
+# Landing merge: newest successful fetch per key wins (response beats landed run on a tie).
+LAND_API_RESPONSES_SQL = f"""
+WITH {REQUESTS_CTE},
+landable AS (
+  SELECT * FROM outs o
+  WHERE succeeded AND NOT EXISTS (
+    SELECT 1 FROM (SELECT unnest(from_json(o.body, '[{{"timestamp_measured": "VARCHAR"}}]')) AS e) x
+    WHERE TRY_CAST(x.e.timestamp_measured AS TIMESTAMPTZ) IS NULL)),
+cand AS (
+  SELECT DISTINCT partition_key, station_number, fetched_at AS t, 0 AS kind, run_id, CAST(NULL AS BIGINT) AS request_id
+  FROM landed_records
+  UNION ALL
+  SELECT partition_key, station_number, requested_at, 1, run_id, request_id FROM landable),
+win AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY partition_key, station_number
+                                 ORDER BY t DESC, kind DESC, run_id DESC, request_id DESC NULLS LAST) AS rn
+    FROM cand) WHERE rn = 1)
+SELECT l.partition_key, l.station_number, l.formula, l.timestamp_measured, l.value, l.run_id, l.fetched_at
+FROM landed_records l JOIN win w
+  ON l.partition_key = w.partition_key AND l.station_number = w.station_number AND w.kind = 0 AND l.run_id = w.run_id
+UNION ALL
+SELECT partition_key, station_number, e.formula, TRY_CAST(e.timestamp_measured AS TIMESTAMPTZ), e.value, run_id, requested_at
+FROM (
+  SELECT a.partition_key, a.station_number, a.run_id, a.requested_at,
+         unnest(from_json(a.body, '[{{"formula": "VARCHAR", "value": "DOUBLE", "timestamp_measured": "VARCHAR"}}]')) AS e
+  FROM landable a JOIN win w ON w.kind = 1 AND a.request_id = w.request_id)
+"""
+
+LANDING_WRITE_SQL = """
+WITH batch AS (SELECT * FROM landed_records WHERE fetched_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+store AS (SELECT * FROM landed_records WHERE fetched_at < TIMESTAMPTZ '2025-01-01 00:00:00+00')
+SELECT * FROM store s
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.partition_key = s.partition_key AND b.station_number = s.station_number)
+UNION ALL SELECT * FROM batch
+"""
+
+LANDING_READ_SQL = """
+SELECT l.* FROM landed_records l
+WHERE l.station_number IN (SELECT station_number FROM stations)
+  AND l.partition_key IN (SELECT strftime(d, '%Y-%m-%d')
+                          FROM generate_series(TIMESTAMP '2024-10-20', TIMESTAMP '2025-04-19', INTERVAL 1 DAY) g(d))
+"""
+
+DAY_SLICE_SQL = "SELECT * FROM landed_records WHERE partition_key = '2024-11-07'"
+
+DEDUP_LANDED_RECORDS_SQL = "SELECT DISTINCT * FROM landed_records"
+
+LOCAL_DAY = "CAST(timezone('Europe/Amsterdam', timestamp_measured) AS DATE)"
+
+LOCAL_MEASUREMENT_DAY_SQL = f"""
+SELECT *, {LOCAL_DAY} AS measurement_date, partition_key = strftime({LOCAL_DAY}, '%Y-%m-%d') AS on_key_day
+FROM landed_records
+"""
+
+LATE_RECORDS_SQL = f"""
+SELECT *, {LOCAL_DAY} AS measurement_date,
+       CAST(TRY_CAST(partition_key AS DATE) - {LOCAL_DAY} AS INTEGER) AS days_late
+FROM landed_records WHERE partition_key <> strftime({LOCAL_DAY}, '%Y-%m-%d')
+"""
+
+VALIDATE_LANDED_RECORDS_SQL = f"""
+SELECT l.*,
+  CASE WHEN nullif(upper(trim(l.formula, {TRIM_CHARS})), '') IS NULL THEN 'null_formula'
+       WHEN c.formula IS NULL THEN 'unknown_formula'
+       WHEN l.station_number NOT IN (SELECT station_number FROM stations) THEN 'unknown_station'
+       WHEN l.value > c.max_plausible THEN 'implausible_value' END AS reason
+FROM landed_records l
+LEFT JOIN components c ON c.formula = nullif(upper(trim(l.formula, {TRIM_CHARS})), '')
+"""
+
+NORMALIZE_FORMULA_SQL = f"""
+WITH r AS (SELECT formula AS raw_formula, count(*) AS n_rows FROM landed_records GROUP BY ALL),
+n AS (SELECT *, nullif(upper(trim(raw_formula, {TRIM_CHARS})), '') AS formula FROM r)
+SELECT raw_formula, formula, formula IS NOT NULL AND formula IN (SELECT formula FROM components) AS known, n_rows FROM n
+"""
+
+RECORDS_OUTSIDE_SERVICE_SQL = f"""
+SELECT * FROM (
+  SELECT l.*, {LOCAL_DAY} AS measurement_date,
+    CASE WHEN {LOCAL_DAY} < s.opened_on THEN 'before_opening'
+         WHEN {LOCAL_DAY} > s.closed_on THEN 'after_closing' END AS issue
+  FROM landed_records l JOIN stations s USING (station_number))
+WHERE issue IS NOT NULL
+"""
+
+STATION_ACTIVITY_SQL = f"""
+SELECT station_number, min({LOCAL_DAY}) AS first_day, max({LOCAL_DAY}) AS last_day,
+       count(DISTINCT {LOCAL_DAY}) AS n_days, count(*) AS n_rows, count(DISTINCT run_id) AS n_runs,
+       count(*) FILTER (WHERE value IS NULL) AS n_null_values
+FROM landed_records GROUP BY ALL
+"""
+
+LANDING_KEY_SIZES_SQL = """
+WITH d AS (SELECT partition_key, station_number, count(*) AS n_distinct_rows
+           FROM (SELECT DISTINCT * FROM landed_records) GROUP BY ALL)
+SELECT partition_key, station_number, count(*) AS n_rows, count(DISTINCT run_id) AS n_runs,
+       any_value(d.n_distinct_rows) AS n_distinct_rows,
+       count(*) / (SELECT count(*) FROM landed_records) AS share
+FROM landed_records JOIN d USING (partition_key, station_number) GROUP BY partition_key, station_number
+"""
