@@ -403,3 +403,200 @@ SELECT partition_key, station_number, count(*) AS n_rows, count(DISTINCT run_id)
        count(*) / (SELECT count(*) FROM landed_records) AS share
 FROM landed_records JOIN d USING (partition_key, station_number) GROUP BY partition_key, station_number
 """
+
+# Visible load per table and day (latest snapshot), as of an optional per-table bound `upto`.
+def content_cte(name: str, upto: str | None = None) -> str:
+    bound = f"JOIN {upto} u USING (table_name) WHERE s.sequence_number <= u.upto_seq" if upto else ""
+    return f"""
+{name}_loads AS (
+  SELECT table_name, partition_key, arg_max(load_id, sequence_number) AS load_id
+  FROM snapshots s {bound} GROUP BY ALL),
+{name} AS (
+  SELECT w.* FROM warehouse_rows w
+  WHERE EXISTS (SELECT 1 FROM {name}_loads l WHERE l.table_name = w.table_name AND l.load_id = w.load_id))
+"""
+
+
+MIDDLE_CTE = """
+mid AS (
+  SELECT s.table_name, s.sequence_number AS upto_seq, s.snapshot_id
+  FROM snapshots s JOIN (SELECT table_name, greatest(1, floor(count(*) / 2)) AS m FROM snapshots GROUP BY ALL) n
+    ON s.table_name = n.table_name AND s.sequence_number = n.m)
+"""
+
+CONTENT_COLS = "table_name, measurement_date, station_number, formula, timestamp_measured, value, unit"
+
+TABLE_SCAN_SQL = f"WITH {content_cte('cur')} SELECT {CONTENT_COLS}, load_id FROM cur"
+
+READ_AS_OF_SQL = f"""
+WITH {MIDDLE_CTE}, {content_cte('old', 'mid')}
+SELECT {CONTENT_COLS}, load_id, m.snapshot_id FROM old JOIN mid m USING (table_name)
+"""
+
+READ_AS_OF_TIME_SQL = f"""
+WITH at_time AS (SELECT table_name, max(sequence_number) AS upto_seq FROM snapshots
+            WHERE committed_at <= TIMESTAMPTZ '2025-01-31 00:00:00+00' GROUP BY ALL),
+{content_cte('old', 'at_time')}
+SELECT {CONTENT_COLS}, load_id FROM old
+"""
+
+LOAD_HISTORY_SQL = """
+WITH sizes AS (
+  SELECT s.snapshot_id,
+         count(*) FILTER (WHERE d.added_records > 0) AS days_in_table,
+         coalesce(sum(d.added_records), 0) AS rows_in_table
+  FROM snapshots s
+  JOIN (SELECT s2.snapshot_id AS at_id, arg_max(x.added_records, x.sequence_number) AS added_records
+        FROM snapshots s2 JOIN snapshots x ON x.table_name = s2.table_name AND x.sequence_number <= s2.sequence_number
+        GROUP BY s2.snapshot_id, x.partition_key) d ON d.at_id = s.snapshot_id
+  GROUP BY s.snapshot_id)
+SELECT table_name, sequence_number, snapshot_id, committed_at, operation, partition_key, run_id, added_records,
+       days_in_table, rows_in_table
+FROM snapshots JOIN sizes USING (snapshot_id)
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH n AS (SELECT table_name, max(sequence_number) AS n FROM snapshots GROUP BY ALL),
+oldv AS (SELECT table_name, greatest(1, n - 10) AS upto_seq FROM n),
+newv AS (SELECT table_name, n AS upto_seq FROM n),
+{content_cte('a', 'oldv')}, {content_cte('b', 'newv')},
+ca AS (SELECT table_name, measurement_date, station_number, formula, timestamp_measured, value, unit, count(*) AS j
+       FROM a GROUP BY ALL),
+cb AS (SELECT table_name, measurement_date, station_number, formula, timestamp_measured, value, unit, count(*) AS k
+       FROM b GROUP BY ALL),
+net AS (
+  SELECT coalesce(cb.table_name, ca.table_name) AS table_name,
+         coalesce(cb.measurement_date, ca.measurement_date) AS measurement_date,
+         coalesce(cb.station_number, ca.station_number) AS station_number,
+         coalesce(cb.formula, ca.formula) AS formula,
+         coalesce(cb.timestamp_measured, ca.timestamp_measured) AS timestamp_measured,
+         CASE WHEN cb.table_name IS NOT NULL THEN cb.value ELSE ca.value END AS value,
+         CASE WHEN cb.table_name IS NOT NULL THEN cb.unit ELSE ca.unit END AS unit,
+         coalesce(k, 0) - coalesce(j, 0) AS d
+  FROM cb FULL JOIN ca
+    ON ca.table_name = cb.table_name AND ca.measurement_date = cb.measurement_date
+   AND ca.station_number = cb.station_number AND ca.formula = cb.formula
+   AND ca.timestamp_measured = cb.timestamp_measured
+   AND ca.value IS NOT DISTINCT FROM cb.value AND ca.unit IS NOT DISTINCT FROM cb.unit)
+SELECT table_name, CASE WHEN d > 0 THEN 'added' ELSE 'removed' END AS change,
+       measurement_date, station_number, formula, timestamp_measured, value, unit
+FROM net, range(abs(d)) r
+WHERE d <> 0
+"""
+
+SCHEMA_HISTORY_SQL = """
+WITH s AS (
+  SELECT table_name, sequence_number, committed_at,
+         CAST(json_extract(schema_json, '$.fields') AS VARCHAR) AS fields,
+         json_extract_string(schema_json, '$.fields[*].name') AS columns
+  FROM snapshots),
+g AS (
+  SELECT table_name, fields, any_value(columns) AS columns, min(sequence_number) AS first_sequence_number,
+         arg_min(committed_at, sequence_number) AS first_committed_at, count(*) AS n_snapshots
+  FROM s GROUP BY table_name, fields)
+SELECT table_name, CAST(row_number() OVER (PARTITION BY table_name ORDER BY first_sequence_number) AS INTEGER) AS schema_version,
+       columns, first_sequence_number, first_committed_at, n_snapshots
+FROM g
+"""
+
+ABANDONED_LOADS_SQL = """
+SELECT table_name, load_id, count(*) AS n_rows, min(measurement_date) AS first_date, max(measurement_date) AS last_date
+FROM warehouse_rows w
+WHERE NOT EXISTS (SELECT 1 FROM snapshots s WHERE s.table_name = w.table_name AND s.load_id = w.load_id)
+GROUP BY ALL
+"""
+
+SNAPSHOT_ROW_COUNT_CHECK_SQL = """
+SELECT s.snapshot_id, s.table_name, s.load_id, s.added_records,
+       count(w.load_id) AS rows_found,
+       count(w.load_id) FILTER (WHERE w.measurement_date IS DISTINCT FROM TRY_CAST(s.partition_key AS DATE)) AS outside_day,
+       s.added_records = count(w.load_id)
+         AND count(w.load_id) FILTER (WHERE w.measurement_date IS DISTINCT FROM TRY_CAST(s.partition_key AS DATE)) = 0 AS matches
+FROM snapshots s LEFT JOIN warehouse_rows w ON w.table_name = s.table_name AND w.load_id = s.load_id
+GROUP BY s.snapshot_id, s.table_name, s.load_id, s.added_records
+"""
+
+SCHEMA_EVOLVING_WRITE_SQL = f"""
+WITH {content_cte('cur')},
+has AS (SELECT table_name, load_id, bool_or(schema_json LIKE '%"name": "unit"%') AS has_unit FROM snapshots GROUP BY ALL)
+SELECT c.table_name, measurement_date, station_number, formula, timestamp_measured, value,
+       CASE WHEN h.has_unit THEN unit END AS unit
+FROM cur c JOIN has h USING (table_name, load_id)
+"""
+
+AVERAGES = ("SELECT table_name, measurement_date, station_number, formula, avg(value) AS avg_value, "
+            "count(value) AS n_value FROM {src} GROUP BY ALL")
+
+DAILY_AVERAGE_AS_OF_SQL = f"WITH {MIDDLE_CTE}, {content_cte('old', 'mid')} {AVERAGES.format(src='old')}"
+
+REFRESH_DAILY_AVERAGE_SQL = f"WITH {content_cte('cur')} {AVERAGES.format(src='cur')}"
+
+MERGE_DAILY_AVERAGE_SQL = REFRESH_DAILY_AVERAGE_SQL
+
+PARTITION_RELAYOUT_SQL = TABLE_SCAN_SQL
+
+COMPACT_CURRENT_ROWS_SQL = f"WITH {content_cte('cur')} SELECT {CONTENT_COLS} FROM cur"
+
+ROLLBACK_TO_SNAPSHOT_SQL = f"WITH {MIDDLE_CTE}, {content_cte('old', 'mid')} SELECT {CONTENT_COLS} FROM old"
+
+EXPIRE_SUPERSEDED_LOADS_SQL = """
+WITH tip AS (SELECT table_name, max(sequence_number) AS tip FROM snapshots GROUP BY ALL),
+kept AS (
+  SELECT s.table_name, s.sequence_number FROM snapshots s JOIN tip USING (table_name)
+  WHERE s.committed_at >= TIMESTAMPTZ '2025-03-01 00:00:00+00' OR s.sequence_number = tip.tip),
+x AS (
+  SELECT *, lead(sequence_number) OVER (PARTITION BY table_name, partition_key ORDER BY sequence_number) AS next_seq
+  FROM snapshots),
+readable AS (
+  SELECT DISTINCT x.table_name, x.load_id FROM x JOIN kept k ON k.table_name = x.table_name
+   AND k.sequence_number >= x.sequence_number AND (x.next_seq IS NULL OR k.sequence_number < x.next_seq))
+SELECT w.table_name, measurement_date, station_number, formula, timestamp_measured, value, unit, w.load_id
+FROM warehouse_rows w JOIN readable r ON r.table_name = w.table_name AND r.load_id = w.load_id
+"""
+
+LOAD_DAILY_WAREHOUSE_SQL = f"""
+WITH {CLEAN_READINGS_CTE}
+SELECT 'air_quality.daily_' || s.network AS table_name, c.measurement_date, c.station_number, c.formula,
+       c.timestamp_measured, c.value
+FROM clean c JOIN stations s USING (station_number)
+"""
+
+DAILY_PARTITION_WRITE_SQL = f"""
+WITH {CLEAN_READINGS_CTE},
+batch AS (
+  SELECT 'air_quality.daily_' || s.network AS table_name, count(*) AS added_records
+  FROM clean c JOIN stations s USING (station_number)
+  WHERE c.measurement_date = DATE '2024-11-07' GROUP BY ALL),
+tip AS (SELECT table_name, max(sequence_number) AS seq, arg_max(snapshot_id, sequence_number) AS sid
+        FROM snapshots GROUP BY ALL)
+SELECT b.table_name, coalesce(t.seq, 0) + 1 AS sequence_number, t.sid AS parent_snapshot_id,
+       CASE WHEN EXISTS (SELECT 1 FROM snapshots s WHERE s.table_name = b.table_name AND s.partition_key = '2024-11-07')
+            THEN 'overwrite' ELSE 'append' END AS operation,
+       '2024-11-07' AS partition_key, b.added_records
+FROM batch b LEFT JOIN tip t USING (table_name)
+"""
+
+RECONCILE_LANDING_WAREHOUSE_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, {content_cte('wcur')},
+land AS (
+  SELECT 'air_quality.daily_' || s.network AS table_name, c.measurement_date, c.station_number, c.formula,
+         c.timestamp_measured, c.value AS lv
+  FROM clean c JOIN stations s USING (station_number)),
+ware AS (
+  SELECT table_name, measurement_date, station_number, formula, timestamp_measured,
+         max(value) AS wv
+  FROM wcur GROUP BY ALL),
+j AS (
+  SELECT coalesce(a.table_name, b.table_name) AS table_name,
+         coalesce(a.measurement_date, b.measurement_date) AS measurement_date,
+         a.measurement_date IS NOT NULL AS in_a, b.measurement_date IS NOT NULL AS in_b, lv, wv
+  FROM land a FULL JOIN ware b
+    ON a.table_name = b.table_name AND a.station_number = b.station_number AND a.formula = b.formula
+   AND a.timestamp_measured = b.timestamp_measured)
+SELECT table_name, measurement_date, count(*) FILTER (WHERE in_a) AS n_landing,
+       count(*) FILTER (WHERE in_b) AS n_warehouse,
+       count(*) FILTER (WHERE in_a AND NOT in_b) AS n_only_landing,
+       count(*) FILTER (WHERE in_b AND NOT in_a) AS n_only_warehouse,
+       count(*) FILTER (WHERE in_a AND in_b AND lv IS DISTINCT FROM wv) AS n_value_differs
+FROM j GROUP BY ALL
+"""
