@@ -46,28 +46,32 @@ def normalised(landed: DataFrame) -> DataFrame:
             .where(F.col("formula").isNotNull()))
 
 
-def one_per_instant(rows: DataFrame) -> DataFrame:
-    """One row per (station, formula, instant): latest fetched_at, then larger value, nulls last."""
+def one_per_instant(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (station, formula, instant): latest fetched_at, then larger value, nulls last.
+
+    ``carry`` names further columns of the chosen row to keep (they also
+    break remaining ties). Only what is carried crosses the shuffle, so
+    jobs that need just the value leave the run and key columns behind.
+    """
     pick = F.max(F.struct(
         "fetched_at",
         F.col("value").isNotNull().alias("has_value"),
         "value",
-        "run_id",
-        "partition_key",
+        *carry,
     )).alias("pick")
     return (rows.groupBy(*READING_ID).agg(pick)
             .select(*READING_ID,
                     F.col("pick.value").alias("value"),
                     F.col("pick.fetched_at").alias("fetched_at"),
-                    F.col("pick.run_id").alias("run_id"),
-                    F.col("pick.partition_key").alias("partition_key")))
+                    *[F.col(f"pick.{c}").alias(c) for c in carry]))
 
 
-def clean_readings(landed: DataFrame) -> DataFrame:
+def clean_readings(landed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Current landing reduced to one normalised reading per (station, formula, instant).
 
     Columns: measurement_date (local day of the instant), station_number,
-    formula, timestamp_measured, value, fetched_at, run_id, partition_key.
+    formula, timestamp_measured, value, fetched_at, and the ``carry``
+    columns (for instance run_id and partition_key) of the chosen row.
     """
-    picked = one_per_instant(normalised(current_landing(landed)))
+    picked = one_per_instant(normalised(current_landing(landed)), carry)
     return picked.select(local_date("timestamp_measured").alias("measurement_date"), *picked.columns)

@@ -8,7 +8,11 @@ compare the results as multisets. Shared steps are spelled once as CTE text.
 TRIM_CHARS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 
 # Newest run per landing key, normalised formulas, one reading per station, formula and instant.
-CLEAN_READINGS_CTE = f"""
+def clean_readings_cte(source: str) -> str:
+    return CLEAN_READINGS_TEMPLATE.replace("landed_records", source)
+
+
+CLEAN_READINGS_TEMPLATE = f"""
 runs AS (
   SELECT partition_key, station_number, run_id,
          row_number() OVER (PARTITION BY partition_key, station_number
@@ -30,6 +34,8 @@ clean AS (
   FROM ranked WHERE pick = 1)
 """
 
+CLEAN_READINGS_CTE = CLEAN_READINGS_TEMPLATE
+
 DAILY_AVERAGE_SQL = f"""
 WITH {CLEAN_READINGS_CTE}
 SELECT measurement_date, station_number, formula, avg(value) AS avg_value, count(value) AS n_value
@@ -600,3 +606,13 @@ SELECT table_name, measurement_date, count(*) FILTER (WHERE in_a) AS n_landing,
        count(*) FILTER (WHERE in_a AND in_b AND lv IS DISTINCT FROM wv) AS n_value_differs
 FROM j GROUP BY ALL
 """
+
+DAILY_END_TO_END_SQL = f"""
+WITH merged AS ({LAND_API_RESPONSES_SQL}),
+{clean_readings_cte("merged")}
+SELECT 'air_quality.daily_' || s.network AS table_name, c.measurement_date, c.station_number, c.formula,
+       avg(c.value) AS avg_value, count(c.value) AS n_value
+FROM clean c JOIN stations s USING (station_number)
+WHERE c.measurement_date = DATE '2024-11-07'
+GROUP BY ALL
+"""

@@ -133,7 +133,7 @@ def enrich_with_stations(spark: SparkSession, root: str) -> DataFrame:
 
 def consolidate_readings(spark: SparkSession, root: str) -> DataFrame:
     """One clean reading per station, formula and instant, on its own local day."""
-    clean = readings.clean_readings(Tables(spark, root).landed_records)
+    clean = readings.clean_readings(Tables(spark, root).landed_records, carry=("run_id", "partition_key"))
     return clean.select("measurement_date", "station_number", "formula", "timestamp_measured",
                         "value", "partition_key", "run_id")
 

@@ -336,3 +336,38 @@ def reconcile_landing_warehouse(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reconcile(readings.clean_readings(t.landed_records), t.stations,
                      versions.content(t.warehouse_rows, t.snapshots))
+
+
+def run_day(spark: SparkSession, landing_store, responses: DataFrame, stations: DataFrame, wh: Warehouse,
+            day: str, out: str) -> DataFrame:
+    """One day of the pipeline: land every response, load day ``day``, refresh its averages.
+
+    Writes the failure table of the day's keys under ``out``, commits the
+    day to each network's table and replaces the day in the average table
+    under ``out``; returns the day's averages as stored.
+    """
+    from aerolake.plans.landing import land_responses
+
+    landed = land_responses(spark, landing_store, responses, f"{out}/failures-all")
+    spark.read.parquet(f"{out}/failures-all").where(F.col("partition_key") == day) \
+        .write.mode("overwrite").parquet(f"{out}/failures")
+    entries = load_days(wh, load_batch(landed, stations, day, day), str(uuid.uuid4()), day, day)
+    loaded = [(e["table_name"],) for e in entries]
+    tables = spark.createDataFrame(loaded or [], "table_name STRING")
+    fresh = versions.group_averages(
+        wh.content().where(F.col("measurement_date") == F.lit(day).cast("date")).join(tables, "table_name", "left_semi"))
+    write_days(fresh.select(*AVERAGE_COLUMNS), f"{out}/daily_average")
+    return read_days(spark, f"{out}/daily_average", AVERAGE, AVERAGE_COLUMNS).where(
+        F.col("measurement_date") == F.lit(day).cast("date"))
+
+
+def daily_end_to_end(spark: SparkSession, root: str, day: str = "2024-11-07") -> DataFrame:
+    """Land all responses, load one local day into the warehouse and return its fresh daily averages."""
+    from aerolake.sources.landing import LandingStore
+
+    t = Tables(spark, root)
+    out = work_dir(spark, "daily_end_to_end")
+    store = LandingStore(spark, f"{out}/landing")
+    store.write_batch(t.landed_records)
+    wh = copy_warehouse(spark, root, "daily_end_to_end-warehouse")
+    return run_day(spark, store, t.api_responses, t.stations, wh, day, out)
