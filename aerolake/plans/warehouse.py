@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolake.functions.time import days_inclusive, key_date
+from aerolake.functions.time import day_key, days_inclusive, key_date
 from aerolake.operators import readings, versions
 from aerolake.session import work_dir
 from aerolake.sources.sinks import read_days, write_days
@@ -286,6 +286,27 @@ def load_days(wh: Warehouse, batch: DataFrame, run_id: str, first: str | None =
     return wh.commit_days(batch, run_id, days=allowed)
 
 
+def load_resumable(wh: Warehouse, batch: DataFrame, run_id: str, days: list[str], chunk_days: int = 14,
+                   max_chunks: int | None = None) -> bool:
+    """Load ``days`` a chunk at a time under one ``run_id``, skipping days that run already committed.
+
+    Each chunk writes its rows, then logs its snapshots in one append, so a
+    stop leaves either a committed chunk or rows no snapshot points to
+    (invisible, reported by abandoned_loads). A restart with the same
+    run_id finds the committed days in the log and loads the rest, so no
+    day is committed twice and sequence numbers stay gap-free. Returns True
+    when every day is committed.
+    """
+    log = wh.snapshots()
+    done = {r[0] for r in log.where(F.col("run_id") == run_id).select("partition_key").distinct().collect()}
+    todo = [d for d in days if d not in done]
+    chunks = [todo[i:i + chunk_days] for i in range(0, len(todo), chunk_days)]
+    for chunk in chunks[:max_chunks]:
+        part = batch.where(day_key("measurement_date").isin(chunk))
+        wh.commit_days(part, run_id, days=chunk)
+    return max_chunks is None or len(chunks) <= max_chunks
+
+
 def loaded_content(wh: Warehouse, entries: list[dict]) -> DataFrame:
     pairs = wh.spark.createDataFrame([(e["table_name"], e["partition_key"]) for e in entries],
                                      "table_name STRING, partition_key STRING")
@@ -346,10 +367,10 @@ def run_day(spark: SparkSession, landing_store, responses: DataFrame, stations:
     day to each network's table and replaces the day in the average table
     under ``out``; returns the day's averages as stored.
     """
-    from aerolake.plans.landing import land_responses
+    from aerolake.plans.landing import failure_table, land_responses
 
     landed = land_responses(spark, landing_store, responses, f"{out}/failures-all")
-    spark.read.parquet(f"{out}/failures-all").where(F.col("partition_key") == day) \
+    failure_table(spark, f"{out}/failures-all").read().where(F.col("partition_key") == day) \
         .write.mode("overwrite").parquet(f"{out}/failures")
     entries = load_days(wh, load_batch(landed, stations, day, day), str(uuid.uuid4()), day, day)
     loaded = [(e["table_name"],) for e in entries]
