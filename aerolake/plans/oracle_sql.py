@@ -616,3 +616,15 @@ FROM clean c JOIN stations s USING (station_number)
 WHERE c.measurement_date = DATE '2024-11-07'
 GROUP BY ALL
 """
+
+DAILY_CALENDAR_SQL = """
+WITH span AS (SELECT min(TRY_CAST(partition_key AS DATE)) AS f, max(TRY_CAST(partition_key AS DATE)) AS l
+              FROM landed_records),
+days AS (SELECT CAST(d AS DATE) AS day FROM span, generate_series(CAST(f AS TIMESTAMP), CAST(l AS TIMESTAMP), INTERVAL 1 DAY) g(d))
+SELECT strftime(day, '%Y-%m-%d') AS partition_key, day AS measurement_date,
+       timezone('Europe/Amsterdam', CAST(day AS TIMESTAMP)) AS starts_at,
+       timezone('Europe/Amsterdam', CAST(day + 1 AS TIMESTAMP)) AS ends_at,
+       CAST((epoch(timezone('Europe/Amsterdam', CAST(day + 1 AS TIMESTAMP)))
+             - epoch(timezone('Europe/Amsterdam', CAST(day AS TIMESTAMP)))) / 3600 AS INTEGER) AS day_hours
+FROM days
+"""

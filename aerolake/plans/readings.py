@@ -141,3 +141,20 @@ def consolidate_readings(spark: SparkSession, root: str) -> DataFrame:
 def latest_fetch_per_key(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every landing key's newest fetch, unchanged."""
     return readings.current_landing(Tables(spark, root).landed_records)
+
+
+def daily_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The local days spanned by the landing zone: key, UTC start and end, and length in hours.
+
+    The span runs from the earliest to the latest landing key; days come from
+    a generated sequence, so days without any landed row are listed too.
+    """
+    from aerolake.functions.time import day_hours, day_key, day_start
+
+    span = Tables(spark, root).landed_records.agg(
+        F.min(F.col("partition_key").try_cast("date")).alias("first"),
+        F.max(F.col("partition_key").try_cast("date")).alias("last"))
+    days = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("day"))
+    return days.select(day_key("day").alias("partition_key"), F.col("day").alias("measurement_date"),
+                       day_start("day").alias("starts_at"), day_start(F.date_add("day", 1)).alias("ends_at"),
+                       day_hours("day").alias("day_hours"))
