@@ -1,4 +1,4 @@
-"""Small hand-built inputs: the project's nine sample rows and the edge cases around them."""
+"""Small hand-built inputs: nine sample rows over three landing days, and the edge cases around them."""
 
 import datetime as dt
 
