@@ -27,9 +27,13 @@ def instant(text: str) -> dt.datetime:
 
 
 def copy_warehouse(spark: SparkSession, tables_root: str, name: str) -> Warehouse:
-    """A writable warehouse, in a fresh shared folder, holding the folder's warehouse tables."""
+    """A writable warehouse in a fresh shared folder that continues the folder's warehouse tables.
+
+    The existing rows are attached as a read-only base, not copied; only the
+    commit log is copied, and new loads go to the new folder.
+    """
     t = Tables(spark, tables_root)
-    return Warehouse.create(spark, work_dir(spark, name), t.warehouse_rows, t.snapshots)
+    return Warehouse.attach(spark, work_dir(spark, name), t.warehouse_rows, t.snapshots)
 
 
 # -- reads -------------------------------------------------------------------
@@ -177,9 +181,9 @@ def compact(wh: Warehouse, run_id: str) -> list[dict]:
     """Rewrite every table's current content as one new load and log it as one table-wide snapshot."""
     token = uuid.uuid4().hex[:16]
     cur = wh.content().withColumn("load_id", F.concat_ws("-", F.lit(token), F.lit("compact"), F.sha2("table_name", 256).substr(1, 8)))
-    (cur.select(*wh.rows().columns).repartition("table_name", "measurement_date")
+    (cur.select(*wh.own_rows().columns).repartition("table_name", "measurement_date")
      .write.mode("append").partitionBy("table_name", "measurement_date", "load_id").parquet(wh.rows_path))
-    counts = (wh.rows().where(F.col("load_id").startswith(token)).groupBy("table_name", "load_id")
+    counts = (wh.own_rows().where(F.col("load_id").startswith(token)).groupBy("table_name", "load_id")
               .agg(F.count("*").alias("n")).collect())
     return wh.log_existing_loads([(r["table_name"], None, r["load_id"], r["n"]) for r in counts], run_id, "replace")
 
