@@ -99,7 +99,7 @@ def stations_without_data(spark: SparkSession, root: str) -> DataFrame:
     outs = requests.outcomes(t.api_responses)
     with_records = outs.where(F.col("succeeded") & (F.col("n_records") > 0)).select("station_number")
     silent = (t.stations.select("station_number", "network")
-              .join(t.landed_records.select("station_number"), "station_number", "left_anti")
+              .join(t.landed_records.select("station_number").distinct(), "station_number", "left_anti")
               .join(with_records, "station_number", "left_anti"))
     history = outs.groupBy("station_number").agg(
         F.count("*").alias("n_requests"),
