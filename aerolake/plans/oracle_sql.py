@@ -628,3 +628,30 @@ SELECT strftime(day, '%Y-%m-%d') AS partition_key, day AS measurement_date,
              - epoch(timezone('Europe/Amsterdam', CAST(day AS TIMESTAMP)))) / 3600 AS INTEGER) AS day_hours
 FROM days
 """
+
+# Per non-empty successful response: sorted distinct record keys and the verdict against the landing schema.
+RESPONSE_SCHEMA_CHECK_SQL = """
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM api_responses),
+ok AS (
+  SELECT request_id, requested_at, body FROM req
+  WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'ARRAY' AND json_array_length(body) > 0),
+e AS (SELECT request_id, requested_at, unnest(from_json(body, '["JSON"]')) AS e FROM ok),
+r AS (
+  SELECT request_id, requested_at, json_keys(e) AS keys,
+    (json_type(e->'station_number') NOT IN ('UBIGINT', 'BIGINT', 'NULL'))
+    OR (json_type(e->'formula') NOT IN ('VARCHAR', 'NULL'))
+    OR (json_type(e->'value') NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL'))
+    OR (json_type(e->'timestamp_measured') NOT IN ('VARCHAR', 'NULL')) AS conflict,
+    (e->'station_number') IS NULL OR (e->'formula') IS NULL OR (e->'value') IS NULL
+    OR (e->'timestamp_measured') IS NULL AS missing
+  FROM e),
+g AS (
+  SELECT request_id, any_value(requested_at) AS requested_at, list_sort(list_distinct(flatten(list(keys)))) AS fields,
+         bool_or(coalesce(conflict, false)) AS conflict, bool_or(missing) AS missing
+  FROM r GROUP BY request_id)
+SELECT request_id, requested_at, fields,
+       CASE WHEN conflict THEN 'conflict' WHEN missing THEN 'missing'
+            WHEN len(list_filter(fields, lambda k: k NOT IN ('station_number', 'formula', 'value', 'timestamp_measured'))) > 0
+            THEN 'added' ELSE 'same' END AS verdict
+FROM g
+"""
