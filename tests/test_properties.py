@@ -117,3 +117,14 @@ def test_day_slice_prunes_landing_folders(spark, small, tmp_path):
     plan = sliced._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(partition_key" in plan and "2024-11-07" in plan
     assert sliced.count() == Tables(spark, small).landed_records.where("partition_key = '2024-11-07'").count()
+
+
+def test_version_reads_prune_load_folders(spark, small, tmp_path):
+    from aerolake.sources.warehouse import Warehouse
+    t = Tables(spark, small)
+    wh = Warehouse.create(spark, str(tmp_path / "wh"), t.warehouse_rows, t.snapshots)
+    mid = versions.middle_snapshots(wh.snapshots()).select("table_name", "upto_seq")
+    df = versions.content(wh.rows(), wh.snapshots(), mid)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [load_id" in plan.replace("isnotnull(load_id", "")
+    assert df.count() == versions.content(t.warehouse_rows, t.snapshots, mid).count()
