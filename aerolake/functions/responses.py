@@ -51,5 +51,11 @@ def records(body: Column | str = "body") -> Column:
 
 
 def instant(text: Column | str) -> Column:
-    """ISO-8601 text read as a UTC instant; null when it does not parse."""
-    return (F.col(text) if isinstance(text, str) else text).try_cast("timestamp")
+    """ISO-8601 text read as an instant; text without a zone is UTC; null when it does not parse.
+
+    The zone is made explicit before casting, because a cast of zone-less
+    text would read it in the session time zone.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    zoned = text.rlike(r"(Z|z|[+-]\d\d(:?\d\d)?)$")
+    return F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")

@@ -25,6 +25,12 @@ def local_date(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(wall) / MICROS_PER_DAY).cast("int"))
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """The instant truncated to its UTC hour (``date_trunc`` would truncate in the session zone)."""
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.timestamp_micros(F.floor(micros / MICROS_PER_HOUR) * MICROS_PER_HOUR)
+
+
 def day_start(day: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """The UTC instant at which the local ``day`` begins."""
     day = F.col(day) if isinstance(day, str) else day

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.time import day_hours
+from aerolake.functions.time import day_hours, utc_hour
 
 # Formula codes that get their own column in the wide daily table, in column order.
 PIVOT_FORMULAS = ["PM10", "PM25", "NO2", "O3", "NO", "SO2", "CO", "NH3"]
@@ -28,7 +28,7 @@ def daily_average(readings: DataFrame, keys: tuple[str, ...] = ("measurement_dat
 
 def hourly_average(readings: DataFrame) -> DataFrame:
     """Mean and count per station, formula and UTC hour."""
-    hour = F.date_trunc("hour", "timestamp_measured").alias("hour_start")
+    hour = utc_hour("timestamp_measured").alias("hour_start")
     return readings.groupBy("station_number", "formula", hour).agg(*mean_and_count())
 
 
@@ -37,7 +37,7 @@ def day_coverage(readings: DataFrame) -> DataFrame:
 
     Rows whose values are all null still appear, with n_hours 0.
     """
-    hour = F.when(F.col("value").isNotNull(), F.date_trunc("hour", "timestamp_measured"))
+    hour = F.when(F.col("value").isNotNull(), utc_hour("timestamp_measured"))
     counted = (readings.groupBy("measurement_date", "station_number", "formula")
                .agg(F.count_distinct(hour).cast("int").alias("n_hours")))
     return with_coverage(counted)

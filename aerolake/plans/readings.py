@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.text import strip_blanks
-from aerolake.functions.time import LOCAL_ZONE, as_date
+from aerolake.functions.time import LOCAL_ZONE, as_date, utc_hour
 from aerolake.operators import averages, readings
 from aerolake.session import work_dir
 from aerolake.sources.sinks import read_days, write_days
@@ -80,7 +80,7 @@ def incomplete_days(clean: DataFrame, stations: DataFrame, threshold: float = 0.
     the formulas in the station's ``components`` list; formulas without a
     reading count 0 hours.
     """
-    hour = F.when(F.col("value").isNotNull(), F.date_trunc("hour", "timestamp_measured"))
+    hour = F.when(F.col("value").isNotNull(), utc_hour("timestamp_measured"))
     measured = (clean.groupBy("measurement_date", "station_number", "formula")
                 .agg(F.count_distinct(hour).cast("int").alias("n_hours")))
     station_days = clean.select("measurement_date", "station_number").distinct()

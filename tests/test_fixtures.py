@@ -173,3 +173,15 @@ def test_rows_outside_the_loaded_day_are_not_committed(spark, tmp_path):
     with pytest.raises(ValueError):
         wh.commit_days(batch(spark, "2021-01-02", [2.0]), "run1", days=["2021-01-01"])
     assert wh.snapshots().count() == 0 and wh.content().count() == 0
+
+
+def test_hours_are_utc_hours_in_any_session_zone(spark):
+    from aerolake.functions.time import utc_hour
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 1, 10, 45, tzinfo=UTC),)], "ts TIMESTAMP")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        micros = df.select(F.unix_micros(utc_hour("ts"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert micros == int(dt.datetime(2025, 1, 1, 10, tzinfo=UTC).timestamp()) * 1_000_000
