@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.time import day_key, days_inclusive, key_date
 from aerolake.operators import readings, versions
 from aerolake.session import work_dir
-from aerolake.sources.sinks import read_days, write_days
+from aerolake.sources.sinks import clustered, read_days, write_days
 from aerolake.sources.tables import Tables
 from aerolake.sources.warehouse import Warehouse
 
@@ -169,7 +169,8 @@ def partition_relayout(spark: SparkSession, root: str, columns: tuple[str, ...]
     out = out or work_dir(spark, "partition_relayout")
     t = Tables(spark, root)
     cur = versions.content(t.warehouse_rows, t.snapshots).select(*CONTENT, "load_id")
-    cur.repartition(*columns).write.partitionBy(*columns).parquet(out)
+    finer = [c for c in ("station_number", "timestamp_measured") if c not in columns]
+    clustered(cur, *columns, *finer).write.partitionBy(*columns).parquet(out)
     copy = spark.read.schema(cur.schema).parquet(out).select(*CONTENT, "load_id")
     n_src, n_copy = cur.count(), copy.count()
     if n_src != n_copy:
@@ -181,7 +182,8 @@ def compact(wh: Warehouse, run_id: str) -> list[dict]:
     """Rewrite every table's current content as one new load and log it as one table-wide snapshot."""
     token = uuid.uuid4().hex[:16]
     cur = wh.content().withColumn("load_id", F.concat_ws("-", F.lit(token), F.lit("compact"), F.sha2("table_name", 256).substr(1, 8)))
-    (cur.select(*wh.own_rows().columns).repartition("table_name", "measurement_date")
+    (clustered(cur.select(*wh.own_rows().columns), "table_name", "measurement_date", "station_number",
+               "timestamp_measured")
      .write.mode("append").partitionBy("table_name", "measurement_date", "load_id").parquet(wh.rows_path))
     counts = (wh.own_rows().where(F.col("load_id").startswith(token)).groupBy("table_name", "load_id")
               .agg(F.count("*").alias("n")).collect())

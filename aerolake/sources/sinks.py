@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_days(df: DataFrame, path: str, day_column: str = "measurement_date") -> None:
-    """Write ``df`` partitioned by ``day_column``; days present in ``df`` are replaced, others kept.
+def clustered(df: DataFrame, *keys: str) -> DataFrame:
+    """Range-partition and sort ``df`` by ``keys`` ahead of a partitioned write.
 
-    Rows are clustered by day before writing so each task writes few files per day.
+    Range bounds come from a sample, so tasks get equal shares of rows: a
+    large day is split across many tasks (each writing one file into the day
+    folder) instead of landing whole in one task, and each task still
+    touches only a few day folders. Trailing fine-grained keys let even one
+    hot station's day be split.
     """
-    (df.repartition(day_column)
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def write_days(df: DataFrame, path: str, day_column: str = "measurement_date",
+               cluster_by: tuple[str, ...] = ("station_number",)) -> None:
+    """Write ``df`` partitioned by ``day_column``; days present in ``df`` are replaced, others kept."""
+    (clustered(df, day_column, *[c for c in cluster_by if c in df.columns])
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_column)

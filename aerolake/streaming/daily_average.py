@@ -41,7 +41,7 @@ class DailyAverageStream:
         self.spark = spark
         self.index = DayTable(spark, f"{state_path}/index", INDEX, day="partition_key", marker="station_number")
         self.readings = DayTable(spark, f"{state_path}/readings", READINGS, day="measurement_date",
-                                 marker="station_number", cluster_by=("station_number", "formula"))
+                                 marker="station_number", cluster_by=("station_number", "formula", "timestamp_measured"))
         self.average = DayTable(spark, output_path, AVERAGE, day="measurement_date", marker="station_number")
 
     def read(self) -> DataFrame:
