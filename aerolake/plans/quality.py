@@ -36,7 +36,7 @@ def validate_landed_records(spark: SparkSession, root: str, out: str | None = No
 
 
 def valid_rows(spark: SparkSession, checked_path: str) -> DataFrame:
-    """Rows that passed validation (the ``reason=__HIVE_DEFAULT_PARTITION__`` folder)."""
+    """Rows that passed validation: the null-reason partition of a table written by ``validate_landed_records``."""
     return spark.read.parquet(checked_path).where(F.col("reason").isNull())
 
 
