@@ -185,3 +185,28 @@ def test_hours_are_utc_hours_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert micros == int(dt.datetime(2025, 1, 1, 10, tzinfo=UTC).timestamp()) * 1_000_000
+
+
+def test_clearing_every_key_of_a_day_empties_it(spark, tmp_path):
+    from aerolake.sources.landing import LandingStore
+    schema = ("partition_key STRING, station_number BIGINT, formula STRING, timestamp_measured TIMESTAMP, "
+              "value DOUBLE, run_id STRING, fetched_at TIMESTAMP")
+    at = dt.datetime(2021, 1, 1, 10, tzinfo=UTC)
+    rows = [(d, s, "PM10", at, 1.0, "r", at) for d in ("2021-01-01", "2021-01-02") for s in (1, 2)]
+    store = LandingStore(spark, str(tmp_path / "landing"))
+    store.write_batch(spark.createDataFrame(rows, schema))
+    keys = spark.createDataFrame([("2021-01-01", 1), ("2021-01-01", 2)], "partition_key STRING, station_number BIGINT")
+    store.replace_keys(spark.createDataFrame([], schema), keys)
+    left = sorted((r[0], r[1]) for r in store.read().select("partition_key", "station_number").collect())
+    assert left == [("2021-01-02", 1), ("2021-01-02", 2)]
+    store.replace_keys(spark.createDataFrame([], schema), keys)  # clearing again changes nothing
+    assert store.read().count() == 2
+
+
+def test_nan_does_not_poison_a_daily_mean(spark):
+    from aerolake.operators import averages
+    df = spark.createDataFrame([(dt.date(2021, 1, 1), 1, "PM10", 10.0), (dt.date(2021, 1, 1), 1, "PM10", float("nan")),
+                                (dt.date(2021, 1, 1), 1, "PM10", 20.0), (dt.date(2021, 1, 1), 1, "PM10", None)],
+                               "measurement_date DATE, station_number BIGINT, formula STRING, value DOUBLE")
+    row = averages.daily_average(df).first()
+    assert row["avg_value"] == 15.0 and row["n_value"] == 2
