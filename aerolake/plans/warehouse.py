@@ -170,7 +170,7 @@ def partition_relayout(spark: SparkSession, root: str, columns: tuple[str, ...]
     t = Tables(spark, root)
     cur = versions.content(t.warehouse_rows, t.snapshots).select(*CONTENT, "load_id")
     finer = [c for c in ("station_number", "timestamp_measured") if c not in columns]
-    clustered(cur, *columns, *finer).write.partitionBy(*columns).parquet(out)
+    clustered(cur, tuple(columns), *finer).write.partitionBy(*columns).parquet(out)
     copy = spark.read.schema(cur.schema).parquet(out).select(*CONTENT, "load_id")
     n_src, n_copy = cur.count(), copy.count()
     if n_src != n_copy:
@@ -182,8 +182,8 @@ def compact(wh: Warehouse, run_id: str) -> list[dict]:
     """Rewrite every table's current content as one new load and log it as one table-wide snapshot."""
     token = uuid.uuid4().hex[:16]
     cur = wh.content().withColumn("load_id", F.concat_ws("-", F.lit(token), F.lit("compact"), F.sha2("table_name", 256).substr(1, 8)))
-    (clustered(cur.select(*wh.own_rows().columns), "table_name", "measurement_date", "station_number",
-               "timestamp_measured")
+    (clustered(cur.select(*wh.own_rows().columns), ("table_name", "measurement_date", "load_id"),
+               "station_number", "timestamp_measured")
      .write.mode("append").partitionBy("table_name", "measurement_date", "load_id").parquet(wh.rows_path))
     counts = (wh.own_rows().where(F.col("load_id").startswith(token)).groupBy("table_name", "load_id")
               .agg(F.count("*").alias("n")).collect())

@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def clustered(df: DataFrame, *keys: str) -> DataFrame:
-    """Range-partition and sort ``df`` by ``keys`` ahead of a partitioned write.
-
-    Range bounds come from a sample, so tasks get equal shares of rows: a
-    large day is split across many tasks (each writing one file into the day
-    folder) instead of landing whole in one task, and each task still
-    touches only a few day folders. Trailing fine-grained keys let even one
-    hot station's day be split.
+def clustered(df: DataFrame, folder_keys: tuple[str, ...], *order: str) -> DataFrame:
+    """Prepare ``df`` for a write partitioned by ``folder_keys``, rows sorted by ``order`` inside files.
+
+    The REBALANCE hint hash-partitions by the folder keys, so each task
+    writes into few folders, and lets adaptive execution split any
+    partition above the advisory size (a big day becomes several files
+    written by several tasks, never one task holding the whole day) and
+    merge small ones, without a sampling pass over the input.
     """
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.hint("rebalance", *folder_keys).sortWithinPartitions(*folder_keys, *order)
 
 
 def write_days(df: DataFrame, path: str, day_column: str = "measurement_date",
                cluster_by: tuple[str, ...] = ("station_number",)) -> None:
     """Write ``df`` partitioned by ``day_column``; days present in ``df`` are replaced, others kept."""
-    (clustered(df, day_column, *[c for c in cluster_by if c in df.columns])
+    (clustered(df, (day_column,), *[c for c in cluster_by if c in df.columns])
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_column)
