@@ -210,3 +210,18 @@ def test_nan_does_not_poison_a_daily_mean(spark):
                                "measurement_date DATE, station_number BIGINT, formula STRING, value DOUBLE")
     row = averages.daily_average(df).first()
     assert row["avg_value"] == 15.0 and row["n_value"] == 2
+
+
+def test_landing_read_can_refuse_missing_keys(spark):
+    from aerolake.plans.landing import read_wanted
+    schema = ("partition_key STRING, station_number BIGINT, formula STRING, timestamp_measured TIMESTAMP, "
+              "value DOUBLE, run_id STRING, fetched_at TIMESTAMP")
+    at = dt.datetime(2021, 1, 1, 10, tzinfo=UTC)
+    landed = spark.createDataFrame([("2021-01-01", 1, "PM10", at, 1.0, "r", at),
+                                    ("2021-01-02", 1, "PM10", at, 1.0, "r", at),
+                                    ("2021-01-01", 5, "PM10", at, 1.0, "r", at)], schema)
+    stations = spark.createDataFrame([(1, "n")], "station_number BIGINT, network STRING")
+    assert read_wanted(landed, stations, "2021-01-01", "2021-01-02", allow_missing=False).count() == 2
+    assert read_wanted(landed, stations, "2021-01-01", "2021-01-03").count() == 2
+    with pytest.raises(LookupError):
+        read_wanted(landed, stations, "2021-01-01", "2021-01-03", allow_missing=False)
