@@ -11,16 +11,19 @@ much they must agree on depends on the token's class:
 * frequent tokens are dealt into small classes, two of one class are needed
   for a match, and the prefix is extended by one token per class for that.
 
-Sets that share an indexed token or pair are candidates, and their whole sets
-are compared. Candidates are first the star around each list's smallest
-member; once the links found there are merged, only members of different
-components are still compared, so a group of thousands of near copies never
-turns into all of its pairs, while no link between components is lost.
+Sets that share an indexed token or pair are candidates. First, every member of
+a list is compared with the list's lightest one, the one with the fewest tokens
+of its own, and the links found are merged. In lists that still hold several
+components, only members of different components are candidates, and only if
+their counts of tokens by hash class leave room for the overlap that a link
+needs. So a group of thousands of near copies never turns into all of its pairs,
+and no link between two components is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,8 @@ TOKENS_PER_SLICE = 4_000_000
 CLASS_BITS = 6
 #: Classes from here on (8 sets or more) are frequent.
 FREQUENT = 3
+#: Hash classes by which the tokens of a set are counted, and members of a list compared in one block.
+PROFILE, BLOCK = 64, 1000
 
 
 def similar_text_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -82,12 +87,46 @@ def _set_keys(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 
 
 def _shared_tokens(docs: DataFrame, words: int, percent: int, slices: int) -> DataFrame:
-    """Per distinct set that can have a partner: its tokens that other sets have too."""
-    parts = id_and_bytes(docs).select("text").mapInArrow(
-        lambda batches: _sliced(batches, words, slices), "slice long, set_id long, n_shingles long, tokens array<long>")
-    counted = parts.groupBy("slice").applyInArrow(_keep_shared, "set_id long, n_shingles long, tokens array<long>")
-    return (counted.groupBy("set_id", "n_shingles").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
-            .where(F.size("tokens") * 100 >= F.col("n_shingles") * percent))
+    """Per distinct set that can have a partner: its tokens that other sets have too.
+
+    Tokens travel in runs, many sets to a row: by token range to be counted,
+    and then by set to be put together again.
+    """
+    parts = id_and_bytes(docs).select("text").mapInArrow(lambda batches: _sliced(batches, words, slices), Runs.SCHEMA)
+    counted = parts.groupBy("part").applyInArrow(lambda part: _keep_shared(part, slices), Runs.SCHEMA)
+    return counted.groupBy("part").applyInArrow(lambda part: _whole_sets(part, percent),
+                                                "set_id long, n_shingles long, tokens array<long>")
+
+
+class Runs(NamedTuple):
+    """Runs of tokens: the set and the set's size for each run, its length, and all tokens in one array."""
+
+    set_ids: np.ndarray
+    sizes: np.ndarray
+    lengths: np.ndarray
+    tokens: np.ndarray
+
+    SCHEMA = "part long, set_ids array<long>, sizes array<long>, lengths array<long>, tokens array<long>"
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Runs:
+        return cls(*(rows[x].combine_chunks().flatten().to_numpy() for x in cls._fields))
+
+    def taken(self, which: np.ndarray) -> Runs:
+        """The runs at these places, in this order."""
+        lengths = self.lengths[which]
+        starts = (np.cumsum(self.lengths) - self.lengths)[which]
+        places = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        return Runs(self.set_ids[which], self.sizes[which], lengths, self.tokens[places])
+
+    def dealt(self, parts: np.ndarray) -> dict[str, pa.Array]:
+        """One row per part, with all runs of that part."""
+        order = np.argsort(parts, kind="stable")
+        runs, (parts, counts) = self.taken(order), np.unique(parts, return_counts=True)
+        ends = np.cumsum(runs.lengths)[np.cumsum(counts) - 1] if len(parts) else counts
+        return {"part": pa.array(parts.astype(np.int64)), "set_ids": lists(runs.set_ids, counts),
+                "sizes": lists(runs.sizes, counts), "lengths": lists(runs.lengths, counts),
+                "tokens": lists(runs.tokens, np.diff(np.r_[0, ends]))}
 
 
 def _sliced(batches: Iterator[pa.RecordBatch], words: int, slices: int) -> Iterator[pa.RecordBatch]:
@@ -106,26 +145,34 @@ def _sliced(batches: Iterator[pa.RecordBatch], words: int, slices: int) -> Itera
         tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
         part = ((tokens >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
         starts = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part[starts].view(np.int64)), pa.array(np.array(ids, np.uint64)[owner[starts]].view(np.int64)),
-             pa.array(sizes[owner[starts]]), lists(tokens.view(np.int64), np.diff(np.r_[starts, len(tokens)]))],
-            ["slice", "set_id", "n_shingles", "tokens"])
+        runs = Runs(np.array(ids, np.uint64).view(np.int64)[owner[starts]], sizes[owner[starts]],
+                    np.diff(np.r_[starts, len(tokens)]), tokens.view(np.int64))
+        yield pa.RecordBatch.from_pydict(runs.dealt(part[starts]))
 
 
-def _keep_shared(part: pa.Table) -> pa.Table:
+def _keep_shared(part: pa.Table, homes: int) -> pa.Table:
     """Count in how many sets each token is; drop those of one set, and note the class in the others."""
-    _, first = np.unique(part["set_id"].to_numpy(), return_index=True)
-    part = part.take(pa.array(np.sort(first))).combine_chunks()
-    column = part["tokens"].combine_chunks()
-    sizes, tokens = column.value_lengths().to_numpy(), column.flatten().to_numpy().view(np.uint64)
+    runs = Runs.of(part)
+    runs = runs.taken(np.unique(runs.set_ids, return_index=True)[1])
+    tokens = runs.tokens.view(np.uint64)
     _, inverse, counts = np.unique(tokens, return_inverse=True, return_counts=True)
     counts = counts[inverse]
     shared = counts > 1
+    left = np.add.reduceat(shared, np.cumsum(runs.lengths) - runs.lengths, dtype=np.int64)
     classes = np.log2(counts[shared]).astype(np.uint64)
-    left = np.add.reduceat(shared, np.r_[0, np.cumsum(sizes)[:-1]], dtype=np.int64) if len(sizes) else sizes
     tokens = (tokens[shared] >> np.uint64(CLASS_BITS) << np.uint64(CLASS_BITS)) | classes
-    return pa.table({"set_id": part["set_id"], "n_shingles": part["n_shingles"],
-                     "tokens": lists(tokens.view(np.int64), left)}).filter(pa.array(left > 0))
+    runs = runs._replace(lengths=left, tokens=tokens.view(np.int64)).taken(np.flatnonzero(left))
+    return pa.table(runs.dealt(runs.set_ids % homes))
+
+
+def _whole_sets(part: pa.Table, percent: int) -> pa.Table:
+    """The shared tokens of each set, if they are enough for a link."""
+    runs = Runs.of(part)
+    runs = runs.taken(np.argsort(runs.set_ids, kind="stable"))
+    ids, first = np.unique(runs.set_ids, return_index=True)
+    found, sizes = np.add.reduceat(runs.lengths, first), runs.sizes[first]
+    enough = pa.array(found * 100 >= sizes * percent)
+    return pa.table({"set_id": ids, "n_shingles": sizes, "tokens": lists(runs.tokens, found)}).filter(enough)
 
 
 def prefix_signatures(n: int, tokens: np.ndarray, percent: int) -> np.ndarray:
@@ -166,31 +213,73 @@ def _index(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         if found:
             sizes = np.array([len(x) for x in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(batch["node"].to_numpy(), sizes)),
-                 pa.array(np.repeat(batch["n"].to_numpy(), sizes))], ["signature", "node", "n"])
+                [pa.array(np.concatenate(found).view(np.int64)),
+                 *(pa.array(np.repeat(batch[x].to_numpy(), sizes)) for x in ("node", "n", "own"))],
+                ["signature", "node", "n", "own"])
 
 
 def _merge(nodes: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of the sets with a link."""
-    index = settled(nodes.mapInArrow(lambda batches: _index(batches, percent), "signature long, node long, n long"))
-    hubs = index.groupBy("signature").agg(F.min(F.struct("node", "n")).alias("hub"), F.count("*").alias("members"))
+    index = settled(nodes.withColumn("own", F.col("n") - F.size("tokens"))
+                    .mapInArrow(lambda batches: _index(batches, percent), "signature long, node long, n long, own long"))
+    hubs = index.groupBy("signature").agg(F.min(F.struct("own", "node", "n")).alias("hub"), F.count("*").alias("members"))
     stars = (index.join(hubs.where("members > 1"), "signature")
              .select(F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.n").alias("n_a"),
                      F.col("n").alias("n_b")))
     links = settled(_linked(stars, nodes, percent))
     merged = connected_components(links)
+    rest = settled(_candidates_across(index, merged, nodes, percent))
+    return connected_components(links.unionByName(_linked(rest, nodes, percent)))
+
+
+def _candidates_across(index: DataFrame, merged: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs from lists with several components that their token profiles don't rule out.
+
+    A long list is cut into blocks, and each pair of blocks is searched on its own.
+    """
+    placed = index.join(merged, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
+    mixed = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                             F.count("*").alias("members"))
+             .where("low <> high").select("signature", F.ceil(F.col("members") / BLOCK).alias("blocks")))
+    profiles = nodes.mapInArrow(_profiles, "node long, n long, profile array<int>")
+    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    blocks = (placed.join(mixed, "signature").withColumns({"own": own}).withColumn("other", other)
+              .join(profiles, "node")
+              .groupBy("signature", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+              .agg(F.collect_list(F.struct("node", "component", "n", "profile")).alias("members")))
+    return blocks.select("members").mapInArrow(lambda batches: _possible(batches, percent),
+                                               "a long, b long, n_a long, n_b long").distinct()
+
+
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many tokens of each set fall into each of ``PROFILE`` hash classes."""
+    for batch in batches:
+        found = [np.bincount((x.values.to_numpy() >> CLASS_BITS) % PROFILE, minlength=PROFILE) for x in batch["tokens"]]
+        if found:
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"], batch["n"], lists(np.concatenate(found).astype(np.int32), np.full(len(found), PROFILE))],
+                ["node", "n", "profile"])
 
-    placed = index.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = settled(placed.join(mixed.where("low <> high").select("signature"), "signature"))
-    parts = placed.select("signature", "component").distinct()
-    across = (parts.withColumnRenamed("component", "one").join(parts.withColumnRenamed("component", "other"), "signature")
-              .where("one < other"))
-    one = placed.select("signature", F.col("component").alias("one"), F.col("node").alias("a"), F.col("n").alias("n_a"))
-    other = placed.select("signature", F.col("component").alias("other"), F.col("node").alias("b"),
-                          F.col("n").alias("n_b"))
-    rest = across.join(one, ["signature", "one"]).join(other, ["signature", "other"])
-    return connected_components(links.unionByName(_linked(rest.select("a", "b", "n_a", "n_b"), nodes, percent)))
+
+def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of different components whose overlap can be large enough, judged by their profiles."""
+    for batch in batches:
+        for members in batch["members"]:
+            node, component, n, profile = (members.values.field(i) for i in range(4))
+            node, component, n = node.to_numpy(), component.to_numpy(), n.to_numpy()
+            profile = profile.flatten().to_numpy().reshape(-1, PROFILE)
+            names, counts = np.unique(component, return_counts=True)
+            minor = np.flatnonzero(component != names[counts.argmax()])
+            room = np.zeros((len(minor), len(node)), np.int64)
+            for column in profile.T:
+                room += np.minimum.outer(column[minor], column)
+            a, b = np.nonzero((room * 100 >= (n[minor][:, None] + n - room) * percent)
+                              & (component[minor][:, None] != component))
+            a = minor[a]
+            turned = node[a] > node[b]
+            a, b = np.where(turned, b, a), np.where(turned, a, b)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node[a], node[b], n[a], n[b])],
+                                             ["a", "b", "n_a", "n_b"])
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
