@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm import benchmark_passages as passages
-from aerolake.llm import language_id, word_bpe
+from aerolake.llm import language_id, secrets, word_bpe
+from aerolake.llm.context_mixing import text_scores
 from aerolake.llm.exact_copies import exact_copies
+from aerolake.llm.main_text import main_texts
+from aerolake.llm.similar_lines import repeated_lines
 from aerolake.llm.similar_texts import similar_text_components
 
 
@@ -79,3 +82,34 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     decoded = word_bpe.decoded_texts(encoded, definition).select(
         "doc_id", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
     return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def leaked_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in each document: known forms counted and digested, and all spans as kind:start:end."""
+    docs = _documents(spark, tables)
+    found = secrets.secret_spans(docs, secrets.train_markov_models(secrets.samples_from_patterns(docs)))
+
+    def stated(spans: str) -> F.Column:
+        return F.expr(f"array_join(transform(array_sort({spans}), x -> concat_ws(':', x.kind, x.start, x.end)), ',')")
+
+    counts = [F.expr(f"cast(size(filter(known, x -> x.kind = '{kind}')) as long)").alias(f"n_{kind}")
+              for kind in secrets.KNOWN]
+    return found.select("doc_id", *counts, F.sha2(stated("known").cast("binary"), 256).alias("base_sha256"),
+                        stated("concat(known, judged)").alias("spans"))
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Probability of each document under a word-count and a context-mixing model; a seventh is held out."""
+    held_out = _remainder(7) == 2
+    docs = _documents(spark, tables)
+    return text_scores(docs.withColumn("learn", ~held_out)).withColumn("held_out", held_out)
+
+
+def article_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of each page."""
+    return main_texts(spark.read.parquet(f"{tables}/pages.parquet")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def duplicate_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines of all documents that repeat an earlier line, exactly or nearly, and the line that stays."""
+    return repeated_lines(_documents(spark, tables))
