@@ -54,22 +54,22 @@ class Mixer:
         data, owner, keys = context_keys(words)
         total = np.zeros(len(data))
         for node, bit in bit_path(data):
-            inputs, gate = self.inputs(slots(keys, node), None, None)
-            mixed = squash((inputs * self.weights[gate]).sum(axis=1))
+            inputs, gate = self.inputs(slots(keys, node))
+            mixed = squash((inputs * self.weights.T.astype(np.float32)[:, gate]).sum(axis=0))
             chance = (mixed + self.refined[gate, level(mixed)]) / 2
             total -= np.log2(np.where(bit, chance, 1 - chance))
         return np.bincount(owner, total, len(words))
 
-    def inputs(self, places: np.ndarray, bit: np.ndarray | None, one: float | None) -> tuple[np.ndarray, np.ndarray]:
+    def inputs(self, places: np.ndarray, bit: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Stretched predictions and the gate. With ``bit``, the occurrence at hand is left out of the counts."""
         zeros, ones = self.counts[0].take(places), self.counts[1].take(places)
         if bit is not None:
-            zeros, ones = np.maximum(zeros - one * ~bit, 0), np.maximum(ones - one * bit, 0)
+            zeros, ones = (np.maximum(x - own.astype(np.float32), 0) for x, own in ((zeros, ~bit), (ones, bit)))
         known = zeros + ones
         reach = CONTEXTS - 1 - (known[::-1] > 0).argmax(axis=0)
         seen = known[reach, np.arange(known.shape[1])]
         gate = reach * STEPS + np.minimum(np.log2(seen + 1) / 2, STEPS - 1).astype(np.int64)
-        return np.log((ones + 0.2) / (zeros + 0.2)).T, gate
+        return np.log((ones + np.float32(0.2)) / (zeros + np.float32(0.2))), gate
 
 
 def squash(x: np.ndarray) -> np.ndarray:
@@ -179,11 +179,11 @@ def train_mixer(words: DataFrame) -> Mixer:
             data, owner, keys = context_keys(own)
             times = n[owner].astype(float)
             for node, bit in bit_path(data):
-                inputs, gate = model.inputs(slots(keys, node), bit, 1.0)
-                chance = squash((inputs * weights[gate]).sum(axis=1))
+                inputs, gate = model.inputs(slots(keys, node), bit)
+                chance = squash((inputs * weights.T.astype(np.float32)[:, gate]).sum(axis=0))
                 own_mass = np.bincount(gate, times, GATES)
                 error = times * (bit - chance) / own_mass[gate]
-                weights += RATE * np.stack([np.bincount(gate, error * x, GATES) for x in inputs.T], axis=1)
+                weights += RATE * np.stack([np.bincount(gate, error * x, GATES) for x in inputs], axis=1)
                 mass += own_mass
                 place = gate * LEVELS + level(chance)
                 seen += np.bincount(place, times, GATES * LEVELS).reshape(seen.shape)
@@ -204,6 +204,18 @@ def train_mixer(words: DataFrame) -> Mixer:
     return mixer
 
 
+def _least_common(words: DataFrame) -> float:
+    """A count that at most ``COMMON`` words reach, a step of a quarter in the binary logarithm."""
+    steps = (words.where("n > 0").groupBy(F.ceil(4 * F.log2("n")).alias("step")).count().orderBy(F.desc("step"))).collect()
+    total, least = 0, float("inf")
+    for step, count in steps:
+        total += count
+        if total > COMMON:
+            break
+        least = 2 ** ((step - 1) / 4) + 1e-9
+    return least
+
+
 def text_scores(docs: DataFrame) -> DataFrame:
     """Log10 probability of every text of ``docs`` (``doc_id``, ``text``, ``learn``) under two models.
 
@@ -229,7 +241,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
                 ["word", "known", "base", "bits", "n"])
 
     rated = settled(words.mapInArrow(rate, "word binary, known long, base double, bits double, n long"))
-    common = rated.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    common = rated.where(F.col("n") >= _least_common(rated)).toPandas()
     table = docs.sparkSession.sparkContext.broadcast(
         (list(common["word"]), common[["known", "base", "bits"]].to_numpy(float)))
 

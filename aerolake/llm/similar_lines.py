@@ -20,8 +20,8 @@ from aerolake.llm.set_links import merge_similar
 from aerolake.llm.tables import id_and_bytes, lists, settled
 from aerolake.llm.words import STEP
 
-#: Bytes per window, bands, and hashes per band. Two lines of similarity 0.8 meet in a band with a chance of 0.9997.
-WINDOW, BANDS, ROWS = 5, 8, 2
+#: Bytes per window, bands, and hashes per band. Two lines of similarity 0.8 meet in a band with a chance of 0.998.
+WINDOW, BANDS, ROWS = 8, 12, 4
 FACTORS = (np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * STEP) | np.uint64(1)
 
 
@@ -127,12 +127,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Returns ``doc_id``, ``line`` (its number from 0), and ``kept_doc_id`` and
     ``kept_line``, the first line by document and number of the component.
     Lines are compared with A-Z in lower case and white space runs as one
-    space, on windows of 5 bytes with a Jaccard similarity of ``percent`` or
+    space, on windows of 8 bytes with a Jaccard similarity of ``percent`` or
     more. Blank lines never repeat; null texts have no lines. An empty table
     gives an empty result; other columns are ignored.
     """
     docs = id_and_bytes(docs)
-    index = docs.select("text").mapInArrow(_index, "signature long, node long").distinct()
+    index = docs.select("text").mapInArrow(_index, "signature long, node long").repartition("signature")
     several = index.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
     index = settled(index.join(several, "signature", "left_semi"))
     texts = docs.select("text").mapInArrow(_texts, "node long, line binary")

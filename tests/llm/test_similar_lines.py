@@ -5,8 +5,8 @@ from tests.llm.texts import ODD, SCHEMA, corpus, words
 
 
 def windows(line):
-    data = " ".join(line.lower().split(" ")).encode().ljust(5, b"\0")
-    return {data[i:i + 5] for i in range(len(data) - 4)}
+    data = " ".join(line.lower().split(" ")).encode().ljust(8, b"\0")
+    return {data[i:i + 8] for i in range(len(data) - 7)}
 
 
 def test_first_line_of_every_component_stays(spark):
