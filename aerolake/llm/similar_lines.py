@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.set_links import merge_similar
@@ -22,7 +22,7 @@ from aerolake.llm.words import STEP
 
 #: Bytes per window, bands, and hashes per band. Two lines of similarity 0.8 meet in a band with a chance of 0.998.
 WINDOW, BANDS, ROWS = 8, 12, 4
-FACTORS = (np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * STEP) | np.uint64(1)
+FACTORS = (np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * STEP >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def text_lines(text: bytes | None) -> list[bytes]:
@@ -35,7 +35,7 @@ def line_key(line: bytes) -> int:
 
 
 def windows(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all character windows, line after line, and where each line starts. Short lines are one window."""
+    """32-bit hashes of all character windows, line after line, and where each line starts. Short lines are one window."""
     padded = [line.ljust(WINDOW, b"\0") for line in lines]
     data = np.frombuffer(b"".join(padded) + b"\0" * WINDOW, np.uint8).astype(np.uint64)
     sizes = np.array([len(x) for x in padded])
@@ -47,7 +47,8 @@ def windows(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     for at in range(1, WINDOW):
         whole[ends - at] = False
     mixed = packed[whole] * STEP
-    return (mixed ^ (mixed >> np.uint64(29))) * STEP, np.cumsum(sizes - WINDOW + 1) - (sizes - WINDOW + 1)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * STEP
+    return (mixed >> np.uint64(32)).astype(np.uint32), np.cumsum(sizes - WINDOW + 1) - (sizes - WINDOW + 1)
 
 
 def band_keys(lines: list[bytes]) -> np.ndarray:
@@ -55,8 +56,7 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
     hashes, starts = windows(lines)
     keys = np.zeros((BANDS, len(lines)), np.uint64)
     for at, factor in enumerate(FACTORS):
-        mixed = hashes * factor
-        lowest = np.minimum.reduceat(mixed ^ (mixed >> np.uint64(32)), starts)
+        lowest = np.minimum.reduceat(hashes * factor, starts)
         keys[at // ROWS] = (keys[at // ROWS] + lowest) * STEP + np.uint64(at)
     return keys.T
 
@@ -109,7 +109,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sets:
             sizes = np.array([len(x) for x in sets])
             yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.array(sizes), lists(np.concatenate(sets).view(np.int64), sizes)], ["node", "n", "tokens"])
+                [batch["node"], pa.array(sizes), lists(np.concatenate(sets).view(np.int32), sizes)], ["node", "n", "tokens"])
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,12 +132,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     gives an empty result; other columns are ignored.
     """
     docs = id_and_bytes(docs)
-    index = docs.select("text").mapInArrow(_index, "signature long, node long").repartition("signature")
-    several = index.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    index = settled(index.join(several, "signature", "left_semi"))
+    alike = Window.partitionBy("signature")
+    index = settled(docs.select("text").mapInArrow(_index, "signature long, node long")
+                    .withColumns({"low": F.min("node").over(alike), "high": F.max("node").over(alike)})
+                    .where("low <> high").select("signature", "node"))
     texts = docs.select("text").mapInArrow(_texts, "node long, line binary")
     nodes = settled(texts.join(index.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-                    .mapInArrow(_sets, "node long, n long, tokens array<long>"))
+                    .mapInArrow(_sets, "node long, n long, tokens array<int>"))
     merged = merge_similar(index.join(nodes.select("node", "n"), "node").withColumn("own", F.lit(0)), nodes, percent)
     places = (docs.mapInArrow(_places, "doc_id long, line long, node long").join(merged, "node", "left")
               .select("doc_id", "line", F.coalesce("component", "node").alias("component")))
