@@ -49,13 +49,16 @@ def day_snapshots(snapshots: DataFrame) -> DataFrame:
     return per_day.unionByName(expanded)
 
 
-def day_loads(snapshots: DataFrame, upto: DataFrame | None = None) -> DataFrame:
+def day_loads(snapshots: DataFrame, upto: DataFrame | None = None, base: DataFrame | None = None) -> DataFrame:
     """The visible load of each (table_name, partition_key), as of ``upto``.
 
     ``upto`` holds (table_name, upto_seq); tables missing from it are
-    skipped. Without it, the latest snapshot of every table counts.
+    skipped. Without it, the latest snapshot of every table counts. ``base``
+    has entries like ``day_snapshots`` for days whose snapshots have expired.
     """
     s = day_snapshots(snapshots)
+    if base is not None:
+        s = s.unionByName(base)
     if upto is not None:
         s = s.join(upto, "table_name").where(F.col("sequence_number") <= F.col("upto_seq"))
     best = F.max(F.struct("sequence_number", "load_id", "added_records", "wide")).alias("b")
@@ -66,33 +69,22 @@ def day_loads(snapshots: DataFrame, upto: DataFrame | None = None) -> DataFrame:
 
 
 def visible_loads(loads: DataFrame) -> DataFrame:
-    """(table_name, load_id, only_day): a day load counts whole, a table-wide load only for its day."""
-    only_day = F.when(F.col("wide"), key_date("partition_key"))
-    return loads.select("table_name", "load_id", only_day.alias("only_day")).distinct()
-
+    """(table_name, load_id, only_day): a day load counts whole, a table-wide load only for its day.
 
-# Most load entries (one per table and day) broadcast to the join with the rows.
-BROADCAST_LOADS = 200_000
-# Most distinct loads whose ids are sent to the row scan as a partition filter.
-STATIC_PRUNE_LOADS = 20_000
+    Every load has an id; comparing it tells Spark that the list selects, without
+    which it wouldn't prune the folders of other loads when joining.
+    """
+    only_day = F.when(F.col("wide"), key_date("partition_key"))
+    return (loads.where(F.col("load_id") != "").select("table_name", "load_id", only_day.alias("only_day"))
+            .distinct())
 
 
 def select_rows(rows: DataFrame, loads: DataFrame, how: str = "left_semi") -> DataFrame:
     """Rows belonging to ``visible_loads`` entries (a join on table and load, plus the day for wide loads).
 
-    The load list comes from the commit log, one entry per table and day,
-    and is counted first. Up to STATIC_PRUNE_LOADS loads, their ids also
-    filter the row scan, so rows stored by load skip the folders of
-    superseded and abandoned loads without listing or reading them. Up to
-    BROADCAST_LOADS entries the list is broadcast; a longer one is joined
-    with a shuffle.
+    One plain join at every size: adaptive execution broadcasts a short load
+    list, and dynamic pruning then skips the folders of other loads.
     """
-    n = loads.count()
-    if n <= STATIC_PRUNE_LOADS:
-        ids = [r[0] for r in loads.select("load_id").distinct().collect()]
-        rows = rows.where(F.col("load_id").isin(ids))
-    if n <= BROADCAST_LOADS:
-        loads = F.broadcast(loads)
     l = loads.alias("l")
     r = rows.alias("r")
     cond = ((F.col("r.table_name") == F.col("l.table_name")) & (F.col("r.load_id") == F.col("l.load_id"))
@@ -100,9 +92,10 @@ def select_rows(rows: DataFrame, loads: DataFrame, how: str = "left_semi") -> Da
     return r.join(l, cond, how)
 
 
-def content(rows: DataFrame, snapshots: DataFrame, upto: DataFrame | None = None) -> DataFrame:
+def content(rows: DataFrame, snapshots: DataFrame, upto: DataFrame | None = None,
+            base: DataFrame | None = None) -> DataFrame:
     """Rows of the visible load of every day, duplicates as stored, load_id kept."""
-    return select_rows(rows, visible_loads(day_loads(snapshots, upto))).select(*rows.columns)
+    return select_rows(rows, visible_loads(day_loads(snapshots, upto, base))).select(*rows.columns)
 
 
 def middle_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -259,10 +259,16 @@ def needed_loads(snapshots: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame,
 
 
 def expire(wh_rows: DataFrame, snapshots: DataFrame, cutoff: dt.datetime, spark: SparkSession, path: str) -> Warehouse:
-    """Write the expired warehouse to ``path``: retained snapshots and only the rows they can read."""
+    """Write the expired warehouse to ``path``: retained snapshots and only the rows they can read.
+
+    Days whose latest snapshot has expired keep an entry beside the log, so
+    the retained versions still find their loads.
+    """
     retained, loads = needed_loads(snapshots, cutoff)
+    oldest = retained.groupBy("table_name").agg(F.min("sequence_number").alias("upto_seq"))
+    base = versions.day_loads(snapshots, oldest).join(retained, ["table_name", "sequence_number"], "left_anti")
     kept = versions.select_rows(wh_rows, loads).select(*[F.col(f"r.{c}") for c in wh_rows.columns])
-    return Warehouse.create(spark, path, kept, retained)
+    return Warehouse.create(spark, path, kept, retained, base)
 
 
 def expire_superseded_loads(spark: SparkSession, root: str, cutoff: str = "2025-03-01T00:00:00Z") -> DataFrame:

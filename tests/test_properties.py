@@ -125,6 +125,10 @@ def test_version_reads_prune_load_folders(spark, small, tmp_path):
     wh = Warehouse.create(spark, str(tmp_path / "wh"), t.warehouse_rows, t.snapshots)
     mid = versions.middle_snapshots(wh.snapshots()).select("table_name", "upto_seq")
     df = versions.content(wh.rows(), wh.snapshots(), mid)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [load_id" in plan.replace("isnotnull(load_id", "")
+    query = df._jdf.queryExecution()
+    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)
+    query.toRdd().count()
+    final = query.executedPlan().toString().split("== Initial Plan ==")[0]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "dynamicpruningexpression(load_id" in final and "dynamicpruningexpression(true" not in final
     assert df.count() == versions.content(t.warehouse_rows, t.snapshots, mid).count()
