@@ -72,7 +72,7 @@ def visible_loads(loads: DataFrame) -> DataFrame:
     """(table_name, load_id, only_day): a day load counts whole, a table-wide load only for its day.
 
     Every load has an id; comparing it tells Spark that the list selects, without
-    which it wouldn't prune the folders of other loads when joining.
+    which it wouldn't prune folders when joining.
     """
     only_day = F.when(F.col("wide"), key_date("partition_key"))
     return (loads.where(F.col("load_id") != "").select("table_name", "load_id", only_day.alias("only_day"))
@@ -83,11 +83,11 @@ def select_rows(rows: DataFrame, loads: DataFrame, how: str = "left_semi") -> Da
     """Rows belonging to ``visible_loads`` entries (a join on table and load, plus the day for wide loads).
 
     One plain join at every size: adaptive execution broadcasts a short load
-    list, and dynamic pruning then skips the folders of other loads.
+    list, and dynamic pruning skips the folders of tables without one.
     """
     l = loads.alias("l")
     r = rows.alias("r")
-    cond = ((F.col("r.table_name") == F.col("l.table_name")) & (F.col("r.load_id") == F.col("l.load_id"))
+    cond = ((F.col("r.load_id") == F.col("l.load_id")) & (F.col("r.table_name") == F.col("l.table_name"))
             & (F.col("l.only_day").isNull() | (F.col("r.measurement_date") == F.col("l.only_day"))))
     return r.join(l, cond, how)
 

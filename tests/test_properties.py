@@ -119,7 +119,7 @@ def test_day_slice_prunes_landing_folders(spark, small, tmp_path):
     assert sliced.count() == Tables(spark, small).landed_records.where("partition_key = '2024-11-07'").count()
 
 
-def test_version_reads_prune_load_folders(spark, small, tmp_path):
+def test_version_reads_prune_table_folders(spark, small, tmp_path):
     from aerolake.sources.warehouse import Warehouse
     t = Tables(spark, small)
     wh = Warehouse.create(spark, str(tmp_path / "wh"), t.warehouse_rows, t.snapshots)
@@ -130,5 +130,5 @@ def test_version_reads_prune_load_folders(spark, small, tmp_path):
     query.toRdd().count()
     final = query.executedPlan().toString().split("== Initial Plan ==")[0]
     spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert "dynamicpruningexpression(load_id" in final and "dynamicpruningexpression(true" not in final
+    assert "dynamicpruningexpression(table_name" in final and "dynamicpruningexpression(true" not in final
     assert df.count() == versions.content(t.warehouse_rows, t.snapshots, mid).count()
