@@ -2,9 +2,11 @@
 
 Calls and results meet in a hash join on conversation and call identifier. A
 call that uses another call's result, by a ``{"$result": id}`` argument, comes
-after it: its depth is one more than that of the deepest call it uses. Depths
-are found round by round over all conversations at once, so neither a long
-conversation nor a long chain is handled by one task.
+after it. Where every call of a conversation only uses earlier ones, as in any
+log of real calls, the order of turns already meets that. In other conversations
+calls are ordered by depth, one more than that of the deepest call they use,
+which is found round by round over all of them at once. No step handles a whole
+conversation in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql.types import ArrayType, StringType
 
 from aerolake.llm.tables import settled
 
+#: Rounds of depths after which the calls placed so far are stored as one table.
+MERGED = 20
 KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
 
 
@@ -87,24 +91,47 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame)
     smallest name and arguments; of results the smallest content. Rows without
     conversation or identifier are left out.
 
-    Returns ``conv_id``, ``call_id``, ``place`` (1 for the first call in
-    order of depth, turn and identifier; null in a circle of calls), ``problem``
-    (null if the arguments are valid) and ``message``. A call without a result
-    has a null one. Empty tables are fine and other columns are ignored.
+    Returns ``conv_id``, ``call_id``, ``place`` (1 for the first call),
+    ``problem`` (null if the arguments are valid) and ``message``. Calls are
+    placed by turn and identifier. If a call of the conversation uses one that
+    isn't before it in that order, depth comes first, and calls in or behind a
+    circle have no place. A null turn comes first. A call without a result has
+    a null one. Empty tables are fine and other columns are ignored.
     """
     key = ["conv_id", "call_id"]
     calls = (calls.dropna(subset=key).groupBy(key).agg(F.min(F.struct("turn", "name", "arguments")).alias("call"))
              .select(*key, "call.*").withColumn("uses", _used(F.coalesce("arguments", F.lit("")))))
     results = results.dropna(subset=key).groupBy(key).agg(F.min("content").alias("result"))
     calls = settled(calls.join(results, key, "left").join(schemas.select("name", "schema").dropDuplicates(["name"]), "name", "left"))
-    depths = _depths(calls)
-    order = Window.partitionBy("conv_id").orderBy("depth", "turn", "call_id")
-    placed = depths.join(calls.select(*key, "turn"), key).select(*key, F.row_number().over(order).alias("place"))
-    return calls.join(placed, key, "left").select(
+    return calls.join(_places(calls), key, "left").select(
         *key, "place", _problem("arguments", "schema").alias("problem"),
         _formatted("name", "call_id", "arguments", "result").alias("message"))
 
 
+def _places(calls: DataFrame) -> DataFrame:
+    """``conv_id``, ``call_id`` and ``place`` of all calls that have one.
+
+    Calls are dealt out in order, and the calls that a conversation has in
+    earlier parts are added to a call's number within its own part.
+    """
+    key = ["conv_id", "call_id"]
+    used = calls.select("conv_id", F.col("call_id").alias("used"), F.col("turn").alias("used_turn"))
+    links = calls.select(*key, "turn", F.explode("uses").alias("used")).join(used, ["conv_id", "used"])
+    late = F.struct("used_turn", "used") >= F.struct("turn", "call_id")
+    tangled = settled(links.where(late).select("conv_id").distinct())
+    straight = calls.join(tangled, "conv_id", "left_anti").select(*key, "turn", F.lit(0).alias("depth"))
+    knotted = calls.join(tangled, "conv_id", "left_semi")
+    order = ["depth", "turn", "call_id"]
+    dealt = settled(straight.unionByName(knotted.select(*key, "turn").join(_depths(knotted.select(*key, "uses")), key))
+                    .repartitionByRange("conv_id", *order).withColumn("part", F.spark_partition_id()))
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (dealt.groupBy("conv_id", "part").agg(F.count("*").alias("calls"))
+              .select("conv_id", "part", F.coalesce(F.sum("calls").over(earlier), F.lit(0)).alias("before")))
+    within = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy(*order))
+    return dealt.withColumn("within", within).join(before, ["conv_id", "part"]).select(
+        *key, (F.col("before") + F.col("within")).alias("place"))
+
+
 def _depths(calls: DataFrame) -> DataFrame:
     """``conv_id``, ``call_id`` and ``depth`` of all calls that aren't in or behind a circle."""
     key = ["conv_id", "call_id"]
@@ -118,4 +145,6 @@ def _depths(calls: DataFrame) -> DataFrame:
         waiting = settled(waiting.join(ready.select("conv_id", F.col("call_id").alias("used")), ["conv_id", "used"], "left_anti"))
         ready = settled(open_before.join(waiting, key, "left_anti").withColumn("depth", F.lit(depth)))
         done = done.unionByName(ready)
+        if depth % MERGED == 0:
+            done = settled(done)
     return done

@@ -33,3 +33,11 @@ def test_calls_are_linked_and_ordered(spark):
     assert found[1, "c1"].message == '{"arguments":{"q":"x"},"id":"c1","name":"search","result":"found"}'
     assert json.loads(found[1, "c4"].message)["result"] is None and found[1, "c4"].problem == "unknown tool"
     assert linked_tool_calls(*(x.limit(0) for x in tables)).count() == 0
+
+
+def test_one_long_conversation_keeps_the_order_of_turns(spark):
+    # Invented calls: each uses the result of the call before it, without a round per link.
+    calls = [(1, turn, f"c{turn}", "search", json.dumps({"q": {"$result": f"c{turn - 1}"}}), 9) for turn in range(400)]
+    tables = (spark.createDataFrame(calls[::-1], CALLS), spark.createDataFrame([], "conv_id long, call_id string, content string"),
+              spark.createDataFrame([("search", SEARCH)], "name string, schema string"))
+    assert {x.call_id: x.place for x in linked_tool_calls(*tables).collect()} == {f"c{i}": i + 1 for i in range(400)}
