@@ -10,7 +10,7 @@ turns into all of its pairs, and no link between two components is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,27 +23,36 @@ from aerolake.llm.tables import lists, settled
 #: Hash classes by which the tokens of a set are counted, and members of a list compared in one block.
 PROFILE, BLOCK = 64, 1000
 
+#: Turns a column of sets as they are stored into all their distinct tokens, set after set, and the size of each.
+Sets = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-def merge_similar(index: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+
+def token_lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sets stored as lists of tokens."""
+    return column.flatten().to_numpy(), column.value_lengths().to_numpy()
+
+
+def merge_similar(index: DataFrame, nodes: DataFrame, percent: int, sets: Sets | None = None) -> DataFrame:
     """``node`` and ``component`` of sets linked by a Jaccard similarity of ``percent`` or more.
 
     ``index`` (``signature``, ``node``, ``n``, ``own``) lists candidates by
     signature; ``nodes`` (``node``, ``n``, ``tokens``) has each set's size and
     the hashed tokens that it can share. ``own`` is how many it can't. Both
-    are read several times and should be stored. Components' smallest nodes
-    and sets without a link aren't listed.
+    are read several times and should be stored. ``tokens`` may have a shorter
+    form that ``sets`` turns into tokens where they are compared. Components'
+    smallest nodes and sets without a link aren't listed.
     """
     hubs = index.groupBy("signature").agg(F.min(F.struct("own", "node", "n")).alias("hub"), F.count("*").alias("members"))
     stars = (index.join(hubs.where("members > 1"), "signature")
              .select(F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.n").alias("n_a"),
                      F.col("n").alias("n_b")))
-    links = settled(_linked(stars, nodes, percent))
+    links = settled(_linked(stars, nodes, percent, sets))
     merged = connected_components(links)
-    rest = settled(_candidates_across(index, merged, nodes, percent))
-    return connected_components(links.unionByName(_linked(rest, nodes, percent)))
+    rest = settled(_candidates_across(index, merged, nodes, percent, sets or token_lists))
+    return connected_components(links.unionByName(_linked(rest, nodes, percent, sets)))
 
 
-def _candidates_across(index: DataFrame, merged: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _candidates_across(index: DataFrame, merged: DataFrame, nodes: DataFrame, percent: int, sets: Sets) -> DataFrame:
     """Pairs from lists with several components that their token profiles don't rule out.
 
     A long list is cut into blocks, and each pair of blocks is searched on its own.
@@ -52,7 +61,7 @@ def _candidates_across(index: DataFrame, merged: DataFrame, nodes: DataFrame, pe
     mixed = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                              F.count("*").alias("members"))
              .where("low <> high").select("signature", F.ceil(F.col("members") / BLOCK).alias("blocks")))
-    profiles = nodes.mapInArrow(_profiles, "node long, n long, profile array<int>")
+    profiles = nodes.mapInArrow(lambda batches: _profiles(batches, sets), "node long, n long, profile array<int>")
     own, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     blocks = (placed.join(mixed, "signature").withColumns({"own": own}).withColumn("other", other)
               .join(profiles, "node")
@@ -62,14 +71,15 @@ def _candidates_across(index: DataFrame, merged: DataFrame, nodes: DataFrame, pe
                                                "a long, b long, n_a long, n_b long").distinct()
 
 
-def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _profiles(batches: Iterator[pa.RecordBatch], sets: Sets) -> Iterator[pa.RecordBatch]:
     """How many tokens of each set fall into each of ``PROFILE`` hash classes."""
     for batch in batches:
-        found = [np.bincount((x.values.to_numpy() >> 6) % PROFILE, minlength=PROFILE) for x in batch["tokens"]]
-        if found:
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], batch["n"], lists(np.concatenate(found).astype(np.int32), np.full(len(found), PROFILE))],
-                ["node", "n", "profile"])
+        if len(batch):
+            tokens, sizes = sets(batch["tokens"])
+            classes = np.repeat(np.arange(len(sizes)) * PROFILE, sizes) + (tokens >> 6) % PROFILE
+            counts = np.bincount(classes, minlength=len(sizes) * PROFILE).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["node"], batch["n"], lists(counts, np.full(len(sizes), PROFILE))],
+                                             ["node", "n", "profile"])
 
 
 def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -93,11 +103,29 @@ def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
                                              ["a", "b", "n_a", "n_b"])
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, nodes: DataFrame, percent: int, sets: Sets | None) -> DataFrame:
     """The candidate pairs whose whole sets are similar enough."""
     pairs = pairs.where((F.col("a") != F.col("b")) & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
     pairs = pairs.distinct()
     both = (pairs.join(nodes.select(F.col("node").alias("b"), F.col("tokens").alias("tokens_b")), "b")
             .join(nodes.select(F.col("node").alias("a"), F.col("tokens").alias("tokens_a")), "a"))
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return both.where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * percent).select("a", "b")
+    if sets is None:
+        both = both.withColumn("common", F.size(F.array_intersect("tokens_a", "tokens_b")))
+    else:
+        both = both.mapInArrow(lambda batches: _compared(batches, sets), "a long, b long, n_a long, n_b long, common long")
+    return both.where("common * 100 >= (n_a + n_b - common) * " + str(percent)).select("a", "b")
+
+
+def _compared(batches: Iterator[pa.RecordBatch], sets: Sets) -> Iterator[pa.RecordBatch]:
+    """How many tokens the two sets of each pair share."""
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK):
+            pairs = batch.slice(start, BLOCK)
+            both = []
+            for side in ("tokens_a", "tokens_b"):
+                tokens, sizes = sets(pairs[side])
+                both.append(np.repeat(np.arange(len(pairs)) << 32, sizes) | tokens.astype(np.uint32))
+            shared = np.intersect1d(*both, assume_unique=True) >> 32
+            yield pa.RecordBatch.from_arrays([*(pairs[x] for x in ("a", "b", "n_a", "n_b")),
+                                              pa.array(np.bincount(shared, minlength=len(pairs)))],
+                                             ["a", "b", "n_a", "n_b", "common"])

@@ -13,15 +13,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.set_links import merge_similar
-from aerolake.llm.tables import id_and_bytes, lists, settled
+from aerolake.llm.tables import id_and_bytes, settled
 from aerolake.llm.words import STEP
 
 #: Bytes per window, bands, and hashes per band. Two lines of similarity 0.8 meet in a band with a chance of 0.998.
 WINDOW, BANDS, ROWS = 8, 12, 4
+#: Bits of the table that tells which lines have candidates: 16 MB whatever the input. The fuller it is, the more
+#: lines without one are sent along, to be dropped by a join.
+SLOTS, PER_ROW = 2**27, 2**15
 FACTORS = (np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * STEP >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -73,13 +77,13 @@ def _new_lines(batch: pa.RecordBatch, seen: set[int]) -> dict[int, bytes]:
 
 
 def _parts(found: dict[int, bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
-    """The lines in parts of about a million characters."""
+    """The lines in parts of about 200,000 characters, which the processor's cache holds."""
     keys, lines, size = [], [], 0
     for key, line in found.items():
         keys.append(key)
         lines.append(line)
         size += len(line)
-        if size > 1_000_000:
+        if size > 200_000:
             yield keys, lines
             keys, lines, size = [], [], 0
     if lines:
@@ -95,21 +99,45 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["signature", "node"])
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def marked_slots(nodes: DataFrame) -> np.ndarray:
+    """A bit for each of ``SLOTS`` remainders of line keys, set if one of ``nodes`` has it."""
+    slot = F.pmod("node", F.lit(SLOTS)) + 1
+    rows = nodes.groupBy(F.bitmap_bucket_number(slot).alias("row")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    marked = np.zeros((SLOTS // PER_ROW, PER_ROW // 8), np.uint8)
+    for row, bits in rows.toLocalIterator():
+        marked[row - 1] = np.frombuffer(bits, np.uint8)
+    return marked.ravel()
+
+
+def _texts(batches: Iterator[pa.RecordBatch], marked: Broadcast) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for batch in batches:
         found = _new_lines(batch, seen)
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())],
-                                         ["node", "line"])
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = np.array(list(found), np.int64)
+        slots = keys % SLOTS
+        wanted = keys[(marked.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)].tolist()
+        yield pa.RecordBatch.from_arrays([pa.array(wanted, pa.int64()), pa.array([found[x] for x in wanted], pa.binary())],
+                                         ["node", "tokens"])
+
+
+def window_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct windows of lines, line after line, and how many each has."""
+    tokens, sizes = [], []
+    for _, lines in _parts(dict(enumerate(column.to_pylist()))):
+        hashes, starts = windows(lines)
+        owners = np.repeat(np.arange(len(lines)) << 32, np.diff(starts, append=len(hashes)))
+        distinct = np.unique(owners | hashes)
+        tokens.append(distinct.astype(np.uint32).view(np.int32))
+        sizes.append(np.bincount(distinct >> 32, minlength=len(lines)))
+    return np.concatenate(tokens), np.concatenate(sizes)
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [np.unique(windows([line])[0]) for line in batch["line"].to_pylist()]
-        if sets:
-            sizes = np.array([len(x) for x in sets])
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.array(sizes), lists(np.concatenate(sets).view(np.int32), sizes)], ["node", "n", "tokens"])
+        if len(batch):
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(window_sets(batch["tokens"])[1]), batch["tokens"]],
+                                             ["node", "n", "tokens"])
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,12 +164,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     index = settled(docs.select("text").mapInArrow(_index, "signature long, node long")
                     .withColumns({"low": F.min("node").over(alike), "high": F.max("node").over(alike)})
                     .where("low <> high").select("signature", "node"))
-    texts = docs.select("text").mapInArrow(_texts, "node long, line binary")
+    marked = docs.sparkSession.sparkContext.broadcast(marked_slots(index))
+    texts = docs.select("text").mapInArrow(lambda batches: _texts(batches, marked), "node long, tokens binary")
     nodes = settled(texts.join(index.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-                    .mapInArrow(_sets, "node long, n long, tokens array<int>"))
-    merged = merge_similar(index.join(nodes.select("node", "n"), "node").withColumn("own", F.lit(0)), nodes, percent)
-    places = (docs.mapInArrow(_places, "doc_id long, line long, node long").join(merged, "node", "left")
-              .select("doc_id", "line", F.coalesce("component", "node").alias("component")))
+                    .mapInArrow(_sizes, "node long, n long, tokens binary"))
+    merged = merge_similar(index.join(nodes.select("node", "n"), "node").withColumn("own", F.lit(0)), nodes, percent,
+                           window_sets)
+    places = settled(docs.mapInArrow(_places, "doc_id long, line long, node long").join(merged, "node", "left")
+                     .select("doc_id", "line", F.coalesce("component", "node").alias("component")))
     first = places.groupBy("component").agg(F.min(F.struct("doc_id", "line")).alias("kept"), F.count("*").alias("lines"))
     return (places.join(first.where("lines > 1"), "component").where("struct(doc_id, line) <> kept")
             .select("doc_id", "line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line")))
