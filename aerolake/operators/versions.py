@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.time import key_date
+from aerolake.session import work_dir
 
 CONTENT_COLUMNS = ["table_name", "measurement_date", "station_number", "formula",
                    "timestamp_measured", "value", "unit"]
@@ -74,31 +75,20 @@ def visible_loads(loads: DataFrame) -> DataFrame:
     return loads.select("table_name", "load_id", only_day.alias("only_day")).distinct()
 
 
-# Most load entries (one per table and day) broadcast to the join with the rows.
-BROADCAST_LOADS = 200_000
-# Most distinct loads whose ids are sent to the row scan as a partition filter.
-STATIC_PRUNE_LOADS = 20_000
-
-
 def select_rows(rows: DataFrame, loads: DataFrame, how: str = "left_semi") -> DataFrame:
     """Rows belonging to ``visible_loads`` entries (a join on table and load, plus the day for wide loads).
 
-    The load list comes from the commit log, one entry per table and day,
-    and is counted first. Up to STATIC_PRUNE_LOADS loads, their ids also
-    filter the row scan, so rows stored by load skip the folders of
-    superseded and abandoned loads without listing or reading them. Up to
-    BROADCAST_LOADS entries the list is broadcast; a longer one is joined
-    with a shuffle.
+    The load list, a few columns per table and day, is stored first, so that
+    Spark plans the join by its true size. If it is small enough to broadcast,
+    the scan of rows stored by load skips the folders of superseded and
+    abandoned loads. Spark prunes only by columns compared with ``=`` and only
+    if the list is filtered, hence ``<=>`` for the table and the filter on ids.
     """
-    n = loads.count()
-    if n <= STATIC_PRUNE_LOADS:
-        ids = [r[0] for r in loads.select("load_id").distinct().collect()]
-        rows = rows.where(F.col("load_id").isin(ids))
-    if n <= BROADCAST_LOADS:
-        loads = F.broadcast(loads)
-    l = loads.alias("l")
+    stored = work_dir(rows.sparkSession, "selected-loads")
+    loads.write.parquet(stored)
+    l = rows.sparkSession.read.schema(loads.schema).parquet(stored).where(F.col("load_id") > "").alias("l")
     r = rows.alias("r")
-    cond = ((F.col("r.table_name") == F.col("l.table_name")) & (F.col("r.load_id") == F.col("l.load_id"))
+    cond = ((F.col("r.load_id") == F.col("l.load_id")) & F.col("r.table_name").eqNullSafe(F.col("l.table_name"))
             & (F.col("l.only_day").isNull() | (F.col("r.measurement_date") == F.col("l.only_day"))))
     return r.join(l, cond, how)
 

@@ -119,12 +119,17 @@ def test_day_slice_prunes_landing_folders(spark, small, tmp_path):
     assert sliced.count() == Tables(spark, small).landed_records.where("partition_key = '2024-11-07'").count()
 
 
-def test_version_reads_prune_load_folders(spark, small, tmp_path):
+def test_version_reads_open_no_other_loads(spark, small, tmp_path):
     from aerolake.sources.warehouse import Warehouse
     t = Tables(spark, small)
     wh = Warehouse.create(spark, str(tmp_path / "wh"), t.warehouse_rows, t.snapshots)
     mid = versions.middle_snapshots(wh.snapshots()).select("table_name", "upto_seq")
-    df = versions.content(wh.rows(), wh.snapshots(), mid)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [load_id" in plan.replace("isnotnull(load_id", "")
-    assert df.count() == versions.content(t.warehouse_rows, t.snapshots, mid).count()
+    visible = {x.load_id for x in versions.day_loads(t.snapshots, mid).collect()}
+    # Files of all other loads are deliberately corrupted, so that opening one fails.
+    others = [x for x in (tmp_path / "wh" / "rows").rglob("*.parquet") if x.parent.name.removeprefix("load_id=") not in visible]
+    for file in others:
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+        file.write_bytes(b"no parquet" * 10)
+    assert others
+    found = versions.content(wh.rows(), wh.snapshots(), mid)
+    assert found.count() == versions.content(t.warehouse_rows, t.snapshots, mid).count()
