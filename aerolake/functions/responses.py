@@ -57,5 +57,6 @@ def instant(text: Column | str) -> Column:
     text would read it in the session time zone.
     """
     text = F.col(text) if isinstance(text, str) else text
-    zoned = text.rlike(r"(Z|z|[+-]\d\d(:?\d\d)?)$")
+    text = F.when(text.rlike(r"^\d{4}-\d\d-\d\d$"), F.concat(text, F.lit("T00:00:00Z"))).otherwise(text)
+    zoned = text.rlike(r"(Z|z|[T ].*[+-]\d\d(:?\d\d)?)$")
     return F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")

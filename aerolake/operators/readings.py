@@ -15,6 +15,8 @@ choice is an aggregate on a fine-grained key, which no station can skew.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,21 @@ def one_per_instant(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
                     *[F.col(f"pick.{c}").alias(c) for c in carry]))
 
 
+def clean_readings_between(landed: DataFrame, start: dt.datetime, stop: dt.datetime) -> DataFrame:
+    """``clean_readings`` whose instant lies in [start, stop).
+
+    The time range reaches the scan, so only matching rows are read in full. A
+    key's newest run is chosen over all of the key's rows, but only for keys
+    with a row in the range, whichever day they were landed under.
+    """
+    instant = F.col("timestamp_measured")
+    in_range = landed.where((instant >= F.lit(start)) & (instant < F.lit(stop)))
+    touched = landed.join(in_range.select(*KEY).distinct(), KEY, "left_semi")
+    current = in_range.join(newest_runs(touched), KEY + ["run_id"], "left_semi")
+    picked = one_per_instant(normalised(current))
+    return picked.select(local_date("timestamp_measured").alias("measurement_date"), *picked.columns)
+
+
 def clean_readings(landed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Current landing reduced to one normalised reading per (station, formula, instant).
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.text import strip_blanks
-from aerolake.functions.time import LOCAL_ZONE, as_date, utc_hour
+from aerolake.functions.time import (DAY_KEY_FORMAT, LOCAL_ZONE, as_date, day_hours, day_start, local_bounds,
+                                     utc_hour)
 from aerolake.operators import averages, readings
 from aerolake.session import work_dir
 from aerolake.sources.sinks import read_days, write_days
@@ -36,28 +36,9 @@ def daily_average(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return read_days(spark, out, DAILY_AVERAGE, DAILY_AVERAGE_COLUMNS)
 
 
-def local_bounds(first: str | dt.date, last: str | dt.date, zone: str = LOCAL_ZONE) -> tuple[dt.datetime, dt.datetime]:
-    """UTC instants where local day ``first`` starts and the day after ``last`` starts."""
-    tz = ZoneInfo(zone)
-    start = dt.datetime.combine(as_date(first), dt.time(), tz)
-    stop = dt.datetime.combine(as_date(last) + dt.timedelta(days=1), dt.time(), tz)
-    return start.astimezone(dt.timezone.utc), stop.astimezone(dt.timezone.utc)
-
-
 def daily_average_for_days(landed: DataFrame, first: str | dt.date, last: str | dt.date) -> DataFrame:
-    """Daily averages of local days first..last, equal to the full average filtered to them.
-
-    The newest run of every key is chosen over the key's whole history (a scan
-    of four thin columns); only rows whose instant falls inside the days are
-    then read in full, through a time-range filter pushed into the scan. That
-    keeps readings landed under a later day's key.
-    """
-    start, stop = local_bounds(first, last)
-    ts = F.col("timestamp_measured")
-    in_range = landed.where((ts >= F.lit(start)) & (ts < F.lit(stop)))
-    current = in_range.join(readings.newest_runs(landed), readings.KEY + ["run_id"], "left_semi")
-    picked = readings.one_per_instant(readings.normalised(current))
-    clean = picked.select(readings.local_date("timestamp_measured").alias("measurement_date"), *picked.columns)
+    """Daily averages of local days first..last, equal to the full average filtered to them."""
+    clean = readings.clean_readings_between(landed, *local_bounds(first, last))
     return averages.daily_average(clean).select(*DAILY_AVERAGE_COLUMNS)
 
 
@@ -143,18 +124,21 @@ def latest_fetch_per_key(spark: SparkSession, root: str) -> DataFrame:
     return readings.current_landing(Tables(spark, root).landed_records)
 
 
-def daily_calendar(spark: SparkSession, root: str) -> DataFrame:
-    """The local days spanned by the landing zone: key, UTC start and end, and length in hours.
+def daily_calendar(spark: SparkSession, root: str, start: str | dt.date | None = None, end: str | dt.date | None = None,
+                   end_offset: int = 0, zone: str = LOCAL_ZONE, key_format: str = DAY_KEY_FORMAT) -> DataFrame:
+    """Local days from ``start`` up to, not including, ``end``: key, UTC start and end, and length in hours.
 
-    The span runs from the earliest to the latest landing key; days come from
-    a generated sequence, so days without any landed row are listed too.
+    Without ``start`` or ``end`` the calendar spans the landing zone's keys,
+    days without any landed row included. ``end_offset`` moves the end by
+    whole days, ``zone`` is where the days are local, and ``key_format`` is
+    the date pattern of their keys.
     """
-    from aerolake.functions.time import day_hours, day_key, day_start
-
-    span = Tables(spark, root).landed_records.agg(
-        F.min(F.col("partition_key").try_cast("date")).alias("first"),
-        F.max(F.col("partition_key").try_cast("date")).alias("last"))
-    days = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("day"))
-    return days.select(day_key("day").alias("partition_key"), F.col("day").alias("measurement_date"),
-                       day_start("day").alias("starts_at"), day_start(F.date_add("day", 1)).alias("ends_at"),
-                       day_hours("day").alias("day_hours"))
+    landed_day = F.col("partition_key").try_cast("date")
+    span = spark.range(1) if start and end else Tables(spark, root).landed_records.agg(
+        F.min(landed_day).alias("first"), F.max(landed_day).alias("last"))
+    first = F.lit(as_date(start)) if start else F.col("first")
+    last = F.date_add(F.lit(as_date(end)), end_offset - 1) if end else F.date_add("last", end_offset)
+    days = span.select(F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 DAY")))).alias("day"))
+    return days.select(F.date_format("day", key_format).alias("partition_key"), F.col("day").alias("measurement_date"),
+                       day_start("day", zone).alias("starts_at"), day_start(F.date_add("day", 1), zone).alias("ends_at"),
+                       day_hours("day", zone).alias("day_hours"))

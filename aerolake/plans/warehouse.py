@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolake.functions.time import day_key, days_inclusive, key_date
+from aerolake.functions.time import day_key, days_inclusive, key_date, local_bounds
 from aerolake.operators import readings, versions
 from aerolake.session import work_dir
 from aerolake.sources.sinks import clustered, read_days, write_days
@@ -16,6 +16,8 @@ from aerolake.sources.tables import Tables
 from aerolake.sources.warehouse import Warehouse
 
 CONTENT = versions.CONTENT_COLUMNS
+# Bounds of a day range that is open on one side.
+FIRST_DAY, LAST_DAY = "1900-01-01", "9000-01-01"
 TABLE_PREFIX = "air_quality.daily_"
 AVERAGE = ("table_name STRING, measurement_date DATE, station_number BIGINT, formula STRING, "
            "avg_value DOUBLE, n_value BIGINT")
@@ -282,11 +284,10 @@ def expire_superseded_loads(spark: SparkSession, root: str, cutoff: str = "2025-
 
 def load_batch(landed: DataFrame, stations: DataFrame, first: str | None, last: str | None) -> DataFrame:
     """Rows to load: clean readings of the current landing in the day range, routed to their network's table."""
-    clean = readings.clean_readings(landed)
-    if first is not None:
-        clean = clean.where(F.col("measurement_date") >= F.lit(first).cast("date"))
-    if last is not None:
-        clean = clean.where(F.col("measurement_date") <= F.lit(last).cast("date"))
+    if first is None and last is None:
+        clean = readings.clean_readings(landed)
+    else:
+        clean = readings.clean_readings_between(landed, *local_bounds(first or FIRST_DAY, last or LAST_DAY))
     routed = clean.join(stations.select("station_number", "network"), "station_number")
     return routed.select(F.concat(F.lit(TABLE_PREFIX), "network").alias("table_name"), "measurement_date",
                          "station_number", "formula", "timestamp_measured", "value")
