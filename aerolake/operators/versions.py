@@ -136,8 +136,8 @@ def history(snapshots: DataFrame) -> DataFrame:
 
     Every snapshot changes one day's count from its previous value to
     ``added_records``; running sums of those changes over the table's
-    snapshots give the table's size at each version. Windows are per table,
-    over the log only.
+    snapshots give the table's size at each version. A table-wide snapshot
+    changes neither. Windows are per table, over the log only.
     """
     per_day = Window.partitionBy("table_name", "partition_key").orderBy("sequence_number")
     running = Window.partitionBy("table_name").orderBy("sequence_number").rowsBetween(Window.unboundedPreceding, 0)
@@ -146,13 +146,11 @@ def history(snapshots: DataFrame) -> DataFrame:
     d = (d.withColumn("d_rows", F.col("added_records") - F.coalesce("prev", F.lit(0)))
          .withColumn("d_days", (F.col("added_records") > 0).cast("int") - (F.coalesce("prev", F.lit(0)) > 0).cast("int")))
     deltas = d.groupBy("table_name", "sequence_number").agg(F.sum("d_rows").alias("d_rows"), F.sum("d_days").alias("d_days"))
-    sizes = (deltas.withColumn("rows_in_table", F.sum("d_rows").over(running))
-             .withColumn("days_in_table", F.sum("d_days").over(running)))
-    return (snapshots.join(sizes, ["table_name", "sequence_number"], "left")
+    return (snapshots.join(deltas, ["table_name", "sequence_number"], "left").fillna(0, ["d_rows", "d_days"])
             .select("table_name", "sequence_number", "snapshot_id", "committed_at", "operation", "partition_key",
                     "run_id", "added_records",
-                    F.coalesce("days_in_table", F.lit(0)).cast("bigint").alias("days_in_table"),
-                    F.coalesce("rows_in_table", F.lit(0)).cast("bigint").alias("rows_in_table")))
+                    F.sum("d_days").over(running).alias("days_in_table"),
+                    F.sum("d_rows").over(running).alias("rows_in_table")))
 
 
 def diff(rows: DataFrame, snapshots: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -204,12 +202,15 @@ def abandoned(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def row_count_check(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Per snapshot: rows found for its load, rows outside its day, and whether the log agrees."""
-    day = snapshots.select("table_name", "load_id", key_date("partition_key").alias("day"))
+    """Per snapshot: rows found for its load, rows outside its day, and whether the log agrees.
+
+    A table-wide snapshot holds every day, so none of its rows is outside.
+    """
+    day = snapshots.select("table_name", "load_id", "partition_key", key_date("partition_key").alias("day"))
     per_load = (rows.join(day, ["table_name", "load_id"])
                 .groupBy("table_name", "load_id").agg(
                     F.count("*").alias("rows_found"),
-                    F.count_if(~F.col("measurement_date").eqNullSafe(F.col("day"))).alias("outside_day")))
+                    F.count_if(F.col("partition_key").isNotNull() & ~F.col("measurement_date").eqNullSafe(F.col("day"))).alias("outside_day")))
     j = snapshots.join(per_load, ["table_name", "load_id"], "left")
     found = F.coalesce("rows_found", F.lit(0))
     outside = F.coalesce("outside_day", F.lit(0))

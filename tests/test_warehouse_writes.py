@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake.operators import versions
-from aerolake.plans.warehouse import expire
+from aerolake.plans.warehouse import compact, expire
 from aerolake.sources.tables import Tables
 from aerolake.sources.warehouse import SchemaConflict, Warehouse
 
@@ -46,3 +46,22 @@ def test_added_and_widened_columns_read_back(spark, tmp_path):
     with pytest.raises(SchemaConflict):
         load("a", 4, "value double, humidity string", 4.5, "wet")
     assert wh.rows().count() == 3
+
+
+def test_history_and_counts_hold_after_a_compaction_and_a_reload(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+
+    def load(day, *stations):
+        rows = [("a", DAY + dt.timedelta(day), station, "NO2", NOON, 1.5) for station in stations]
+        wh.commit_days(spark.createDataFrame(rows, f"{ROW}, value double"), "run")
+
+    load(0, 1, 2, 3)
+    load(1, 1, 2)
+    before = multiset(wh.content())
+    compact(wh, "compaction")
+    assert multiset(wh.content()) == before
+    load(1, 7)
+    found = versions.history(wh.snapshots()).orderBy("sequence_number").collect()
+    assert [(x.days_in_table, x.rows_in_table) for x in found] == [(1, 3), (2, 5), (2, 5), (2, 4)]
+    assert wh.content().count() == 4
+    assert all(x.matches for x in versions.row_count_check(wh.rows(), wh.snapshots()).collect())
