@@ -21,8 +21,8 @@ from aerolake.llm.set_links import merge_similar
 from aerolake.llm.tables import id_and_bytes, settled
 from aerolake.llm.words import STEP
 
-#: Bytes per window, bands, and hashes per band. Two lines of similarity 0.8 meet in a band with a chance of 0.998.
-WINDOW, BANDS, ROWS = 8, 12, 4
+#: Bytes per window, bands, and hashes per band. Two lines of similarity 0.8 meet in a band with a chance of 0.9998.
+WINDOW, BANDS, ROWS = 5, 16, 4
 #: Bits of the table that tells which lines have candidates: 16 MB whatever the input. The fuller it is, the more
 #: lines without one are sent along, to be dropped by a join.
 SLOTS, PER_ROW = 2**27, 2**15
@@ -155,7 +155,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Returns ``doc_id``, ``line`` (its number from 0), and ``kept_doc_id`` and
     ``kept_line``, the first line by document and number of the component.
     Lines are compared with A-Z in lower case and white space runs as one
-    space, on windows of 8 bytes with a Jaccard similarity of ``percent`` or
+    space, on windows of 5 bytes with a Jaccard similarity of ``percent`` or
     more. Blank lines never repeat; null texts have no lines. An empty table
     gives an empty result; other columns are ignored.
     """

@@ -1,12 +1,15 @@
 import random
 
+import numpy as np
+
+from aerolake.llm import set_links
 from aerolake.llm.similar_lines import repeated_lines, without_lines
 from tests.llm.texts import ODD, SCHEMA, corpus, words
 
 
 def windows(line):
-    data = " ".join(line.lower().split(" ")).encode().ljust(8, b"\0")
-    return {data[i:i + 8] for i in range(len(data) - 7)}
+    data = " ".join(line.lower().split(" ")).encode().ljust(5, b"\0")
+    return {data[i:i + 5] for i in range(len(data) - 4)}
 
 
 def test_first_line_of_every_component_stays(spark):
@@ -31,6 +34,29 @@ def test_first_line_of_every_component_stays(spark):
         assert row.text == "\n".join(x for i, at, x in places if i == row.doc_id and (i, at) not in expected)
 
 
+def test_lines_of_60_bytes_with_another_middle_character_are_near_copies(spark):
+    line = "the quick brown fox jumps over the lazy dog near 12 old barns"
+    docs = corpus(spark, [line, line[:30] + "#" + line[31:], "something else that has nothing to do with foxes or barns"])
+    assert [tuple(x) for x in repeated_lines(docs).collect()] == [(1, 0, 0, 0)]
+
+
+def test_links_join_the_components_of_a_list():
+    rng = random.Random(5)
+    base = [set(rng.sample(range(10**6), 60)) for _ in range(6)]
+    sets = [set(rng.sample(sorted(x), 60 - i % 9)) | {10**6 + i} for i in range(40) for x in base]
+    linked = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    sizes = np.array([len(x) for x in sets])
+    found = set_links._joining_links(np.zeros(len(sets), int), np.arange(len(sets)), sizes,
+                                     np.concatenate([sorted(x) for x in sets]), sizes, 80)
+    assert set(found) <= set(linked) and len(found) < len(sets)
+    def components(links):
+        root = list(range(len(sets)))
+        for a, b in links:
+            root = [root[a] if x == root[b] else x for x in root]
+        return {frozenset(i for i, x in enumerate(root) if x == y) for y in root}
+    assert components(found) == components(linked)
+
+
 def test_odd_texts(spark):
     docs = corpus(spark, [*ODD, "one\n\n\none", None])
     assert sorted(map(tuple, repeated_lines(docs).collect())) == [(8, 0, 5, 0), (8, 3, 5, 0)]
