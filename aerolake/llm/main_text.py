@@ -1,12 +1,15 @@
-"""Main text of web pages by tag-path ratios.
+"""Main text of web pages by semantic tags or, without them, by tag-path ratios.
 
-Text nodes are grouped by their path of tags from the root. A path scores by
+All of an ``article`` or ``main`` element is the main text. On other pages,
+text nodes are grouped by their path of tags from the root. A path scores by
 the length and the punctuation of its text per node: prose has long nodes with
 sentence marks, menus have short ones without. Scores are smoothed over
 neighbouring paths in page order and fused with those of the paths around them,
-and the paths above the threshold show where the article lies. All text there
-is kept, short paragraphs and headings too, except for elements whose name says
-that they are something else, such as menus, adverts, forms or comments.
+and the paths above the threshold are prose. The article is the stretch of the
+page with the most prose and least other text, widened to the element around it
+if that is mostly prose too, and its heading. Short paragraphs there are kept,
+but not elements whose name says that they are something else, such as menus,
+adverts, forms or comments.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +38,9 @@ OTHER_NAMES = set("ad ads advert adverts advertisement advertising banner breadc
                   "complementary consent contentinfo cookie cookies disqus footer login masthead menu modal nav navbar "
                   "navigation newsletter notice notices pagination popup promo promotion related search share sharing "
                   "sidebar social sponsor sponsored subscribe toolbar widget".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Characters and marks of a text node that count, so that one long quote doesn't outshine all other paragraphs.
+LONG, MARKED = 80, 1
 MARKS = re.compile(r"[.,;:!?…。，、؟]")
 
 
@@ -97,7 +104,7 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     ratios: dict[tuple[str, ...], np.ndarray] = {}
     for path, _, text in blocks:
         ratios.setdefault(path, np.zeros(3))
-        ratios[path] += (len(text), len(MARKS.findall(text)), 1)
+        ratios[path] += (min(len(text), LONG), min(len(MARKS.findall(text)), MARKED), 1)
     values = np.array([length / nodes * (1 + marks / nodes) for length, marks, nodes in ratios.values()])
     smooth = np.convolve(np.pad(values, 1, mode="edge"), [0.1, 0.8, 0.1], mode="valid")
     around: dict[tuple[str, ...], float] = {}
@@ -106,19 +113,41 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     return {path: (value + around[path[:-1]]) / 2 for path, value in zip(ratios, smooth, strict=True)}
 
 
+def _size(blocks: list[Block]) -> int:
+    return sum(len(x.text) for x in blocks)
+
+
+def article_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of the article on a page without semantic tags."""
+    scores = path_scores(blocks)
+    prose = [scores[x.path] >= max(scores.values()) / 2 for x in blocks]
+    # The stretch with the largest sum, where prose counts for its length and other text against it.
+    sums = [0, *accumulate(len(x.text) if good else -len(x.text) for x, good in zip(blocks, prose, strict=True))]
+    lowest = list(accumulate(range(len(sums)), lambda low, i: i if sums[i] < sums[low] else low))
+    end = max(range(1, len(sums)), key=lambda i: sums[i] - sums[lowest[i - 1]])
+    start = lowest[end - 1]
+    region = os.path.commonprefix([x.elements[:-1] for x, good in zip(blocks[start:end], prose[start:end], strict=True) if good])
+    around = [i for i, x in enumerate(blocks) if x.elements[:len(region)] == region]
+    if _size([blocks[i] for i in around]) < 2 * _size(blocks[start:end]):
+        start, end = min(start, around[0]), max(end, around[-1] + 1)
+    for at in range(start - 1, -1, -1):
+        if "li" in blocks[at].path:
+            break
+        if not HEADINGS.isdisjoint(blocks[at].path):
+            start = at
+            break
+    return blocks[start:end]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by one space."""
     blocks = text_blocks(html) if html else []
-    for whole in ("article", "main"):
-        if any(whole in x.path for x in blocks):
-            blocks = [x for x in blocks if whole in x.path]
-            break
-    if not blocks:
-        return ""
-    scores = path_scores(blocks)
-    chosen = [x.elements[:-1] for x in blocks if scores[x.path] >= max(scores.values()) / 2]
-    region = os.path.commonprefix(chosen)
-    return " ".join(x.text for x in blocks if x.elements[:len(region)] == region)
+    article, main = ([x for x in blocks if whole in x.path] for whole in ("article", "main"))
+    # Articles that are a small part of ``main`` are teasers beside its text.
+    found = main if 2 * _size(article) < _size(main) else article
+    if not found and blocks:
+        found = article_blocks(blocks)
+    return " ".join(x.text for x in found)
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

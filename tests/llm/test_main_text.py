@@ -14,8 +14,18 @@ def test_article_is_found_without_semantic_tags():
       <div id="c"><h2>Head&shy;ing &amp; more</h2><div><p>{PROSE}<p>Short.<div class="ad">Buy, now.</div><p>{PROSE}</div></div>
       <div class="user-comments"><p>{PROSE}</p></div><ul><li>One</li><li>Two</li></ul>
       <form><p>{PROSE}</p></form><script>if (a < b) "</p>"</script></body>"""
-    assert main_text(page).endswith(f"{PROSE} Short. {PROSE}")
-    assert "Buy" not in main_text(page) and "Home" not in main_text(page) and main_text(page).count(PROSE) == 2
+    assert main_text(page) == f"Head\xading & more {PROSE} Short. {PROSE}"
+
+
+def test_all_of_an_article_is_kept():
+    quote, short = PROSE * 4, PROSE + " More, of it."
+    inside = f"<h1>Title</h1><div><p>{short}</p><blockquote><p>{quote}</p></blockquote><ul><li>One</li></ul><p>{short}</p></div>"
+    whole = f"Title {short} {quote} One {short}"
+    menu = "<div><ul><li><a href=/a>Home</a></li><li><a href=/b>News</a></li></ul></div>"
+    for page in (f"<article>{inside}</article>", f"<main>{inside}</main>", f"<div>{inside}</div>",
+                 f"<div><h1>Title</h1><div><p>{short}</p><blockquote><p>{quote}</p></blockquote></div>"
+                 f"<div><ul><li>One</li></ul><p>{short}</p></div></div>"):
+        assert main_text(f"<html><body>{menu}{page}{menu}</body></html>") == whole
 
 
 def test_odd_pages():
