@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import accumulate
@@ -32,12 +33,15 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong "
              "sub sup time tt u var wbr".split())
-#: Elements that never hold the article, and words in class, id or role that say the same.
+#: Elements beside the article, and names in class, id or role, or last parts of such names, that say the same.
 OTHER = set("head nav footer aside form button select dialog menu".split())
 OTHER_NAMES = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                   "complementary consent contentinfo cookie cookies disqus footer login masthead menu modal nav navbar "
                   "navigation newsletter notice notices pagination popup promo promotion related search share sharing "
                   "sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Elements that no name excludes, and the share of a page's prose from which on an element is kept whatever it is.
+#: Comments can be longer than their article, but only what is around the article holds nearly all prose.
+WHOLE, MOST = {"html", "body", "main", "article"}, 0.8
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Characters and marks of a text node that count, so that one long quote doesn't outshine all other paragraphs.
 LONG, MARKED = 80, 1
@@ -45,11 +49,12 @@ MARKS = re.compile(r"[.,;:!?…。，、؟]")
 
 
 class Block(NamedTuple):
-    """Text, its tag path, and the elements of the path, numbered in page order."""
+    """Text, its tag path, the elements of the path, numbered in page order, and those that may not belong to an article."""
 
     path: tuple[str, ...]
     elements: tuple[int, ...]
     text: str
+    others: tuple[int, ...]
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -61,9 +66,10 @@ def text_blocks(html: str) -> list[Block]:
     def close_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
-        if text and not any(other for _, other, _ in stack):
+        if text:
             own = [(name, element) for name, _, element in stack if name not in INLINE]
-            blocks.append(Block(tuple(name for name, _ in own), tuple(element for _, element in own), text))
+            blocks.append(Block(tuple(name for name, _ in own), tuple(element for _, element in own), text,
+                                tuple(element for _, other, element in stack if other)))
 
     at = 0
     for found in MARKUP.finditer(html):
@@ -76,9 +82,11 @@ def text_blocks(html: str) -> list[Block]:
             parts.append(" ")
         if name in VOID:
             continue
-        names = [x for groups in NAMES.findall(attributes) for x in re.split(r"[^a-z]+", "".join(groups).lower())]
+        names = {part for groups in NAMES.findall(attributes) for x in "".join(groups).lower().split()
+                 for part in (x, re.split(r"[^a-z]+", x.rstrip("-_0123456789"))[-1])}
         inside = any(x in ("article", "main") for x, _, _ in stack)
-        other = name in OTHER or name == "header" and not inside or not OTHER_NAMES.isdisjoint(names)
+        other = name in OTHER or name == "header" and not inside or (
+            name not in WHOLE and not OTHER_NAMES.isdisjoint(names))
         if name not in INLINE or other:
             close_block()
         if end:
@@ -96,13 +104,25 @@ def text_blocks(html: str) -> list[Block]:
         stack.append((name, other, at))
     parts.append(html[at:])
     close_block()
-    return blocks
+    return _without_others(blocks)
+
+
+def _without_others(blocks: list[Block]) -> list[Block]:
+    """Blocks outside the elements that say they are something else, except for those with most of the page's prose."""
+    held: Counter[int] = Counter()
+    total = 0
+    for block in blocks:
+        if len(block.text) >= LONG / 2 and MARKS.search(block.text):
+            total += len(block.text)
+            held.update(dict.fromkeys(block.others, len(block.text)))
+    kept = {element for element, size in held.items() if size > MOST * total}
+    return [x for x in blocks if kept.issuperset(x.others)]
 
 
 def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     """Text and punctuation per node of each path, smoothed over the paths before and after it and fused with its parent's."""
     ratios: dict[tuple[str, ...], np.ndarray] = {}
-    for path, _, text in blocks:
+    for path, _, text, _ in blocks:
         ratios.setdefault(path, np.zeros(3))
         ratios[path] += (min(len(text), LONG), min(len(MARKS.findall(text)), MARKED), 1)
     values = np.array([length / nodes * (1 + marks / nodes) for length, marks, nodes in ratios.values()])

@@ -28,6 +28,13 @@ def test_all_of_an_article_is_kept():
         assert main_text(f"<html><body>{menu}{page}{menu}</body></html>") == whole
 
 
+def test_names_that_only_mention_something_else_hide_nothing():
+    for page in ('<body class="has-sidebar"><div>{}</div></body>', '<div id="content" class="no-comments">{}</div>',
+                 '<article class="related-topic">{}</article>', '<form id="page">{}</form>'):
+        text = page.format(f'<p>{PROSE}</p><p>{PROSE}</p><div class="left-sidebar"><p>Also, this.</p></div>')
+        assert main_text(text) == f"{PROSE} {PROSE}"
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "<", "<p", "<nav>Menu</nav>", "</p></b>", "plain &lt;b&gt; text")] == [
         "", "", "<", "<p", "", "", "plain <b> text"]
