@@ -152,7 +152,7 @@ def identify_languages(docs: DataFrame, trees: ContextAutomaton) -> DataFrame:
         for batch in batches:
             texts = batch["text"].to_pylist()
             found, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            usable = [i for i, x in enumerate(texts) if x and model.languages and any(map(str.isalpha, x.decode()))]
+            usable = _with_letters(texts) if model.languages else []
             for part in _parts(usable, texts):
                 lengths = model.code_lengths([texts[i] for i in part])
                 best = lengths.argmin(axis=1)
@@ -165,6 +165,34 @@ def identify_languages(docs: DataFrame, trees: ContextAutomaton) -> DataFrame:
     return id_and_bytes(docs).mapInArrow(identify, "doc_id long, lang_pred string, score double")
 
 
+def in_known_language(docs: DataFrame, trees: ContextAutomaton) -> DataFrame:
+    """The rows of ``docs`` (``text`` and any others) whose text has a letter and is in a learned language.
+
+    It is in none if all of them need as many bits as an even choice of bytes,
+    or more. When no language was learned, all texts with a letter stay.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            texts = batch["text"].cast(pa.binary()).to_pylist()
+            known, usable = np.zeros(len(texts), bool), _with_letters(texts)
+            if model.languages:
+                for part in _parts(usable, texts):
+                    own = [texts[i] for i in part]
+                    known[part] = model.code_lengths(own).min(axis=1) < 8 * np.array([len(x) for x in own])
+            else:
+                known[usable] = True
+            yield batch.filter(pa.array(known))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def _with_letters(texts: list[bytes | None]) -> list[int]:
+    return [i for i, x in enumerate(texts) if x and any(map(str.isalpha, x.decode()))]
+
+
 def _parts(rows: list[int], texts: list[bytes]) -> Iterator[list[int]]:
     part, size = [], 0
     for i in rows:

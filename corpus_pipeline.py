@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.llm.benchmark_passages import benchmark_passages
 from aerolake.llm.exact_copies import exact_copies
-from aerolake.llm.language_id import UNKNOWN, identify_languages, train_language_trees
+from aerolake.llm.language_id import in_known_language, train_language_trees
 from aerolake.llm.queries import word_tokenizer
 from aerolake.llm.similar_texts import similar_text_components
 from aerolake.llm.word_bpe import encoded_texts
@@ -25,9 +25,8 @@ from aerolake.session import work_dir
 
 
 def with_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose language can be told."""
-    found = identify_languages(docs, train_language_trees(docs))
-    return _without(docs, found.where(found["lang_pred"] == UNKNOWN))
+    """Documents in a language that the labelled ones teach; all with letters if there are no labels."""
+    return in_known_language(docs, train_language_trees(docs))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
