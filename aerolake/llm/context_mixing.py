@@ -224,8 +224,8 @@ def text_scores(docs: DataFrame) -> DataFrame:
     ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
     ``base_score`` (word counts with one added to each) and ``score`` (context
     mixing; minus its bits times log10(2)), and ``bits_per_byte`` of the words
-    with a space after each. Null and empty texts have only the end sign. Rows
-    need different ``doc_id``; other columns are ignored. Without rows to learn
+    with a space after each. Null and empty texts have only the end sign.
+    ``doc_id`` may be null or repeated; other columns are ignored. Without rows to learn
     from every bit is an even choice or close to it.
     """
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"), "learn")
@@ -264,11 +264,12 @@ def text_scores(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_tokens", "bytes", "known", "base", "bits", "others"])
 
     parts = settled(docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        look_up, "doc_id long, n_tokens long, bytes long, known double, base double, bits double, others array<binary>"))
-    rare = (parts.select("doc_id", F.explode("others").alias("word")).join(rated.drop("n"), "word").groupBy("doc_id")
+        look_up, "doc_id long, n_tokens long, bytes long, known double, base double, bits double, others array<binary>")
+        .withColumn("row_id", F.monotonically_increasing_id()))
+    rare = (parts.select("row_id", F.explode("others").alias("word")).join(rated.drop("n"), "word").groupBy("row_id")
             .agg(*(F.sum(x).alias(f"rare_{x}") for x in ("known", "base", "bits"))))
     both = {x: F.col(x) + F.coalesce(f"rare_{x}", F.lit(0)) for x in ("known", "base", "bits")}
-    return parts.join(rare, "doc_id", "left").select(
+    return parts.join(rare, "row_id", "left").select(
         "doc_id", "n_tokens", both["known"].cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         both["base"].alias("base_score"), (-both["bits"] * float(np.log10(2))).alias("score"),
         (both["bits"] / F.col("bytes")).alias("bits_per_byte"))

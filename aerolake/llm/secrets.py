@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.llm.tables import settled
+
 #: Patterns of known secrets. Group ``value`` has to have ``least`` characters.
 #: For ``access`` and ``hex`` that is part of the pattern, which finds the same strings.
 KNOWN = {
@@ -98,17 +100,17 @@ def secret_spans(docs: DataFrame, models: DataFrame, threshold: float = 0.5) ->
     ``rank``, ``kind``, ``end``, ``value``) sorted by place. Judged strings have
     a mean log-likelihood ratio per character pair above ``threshold`` in
     ``models`` and touch no known secret.
-    Null and empty texts have no spans. Rows that share a ``doc_id`` share
-    their judged spans; other columns are ignored.
+    Null and empty texts have no spans. ``doc_id`` may be null or repeated;
+    other columns are ignored.
     """
     found = pattern_spans(docs, KNOWN | {"random": (UNKNOWN, 0, 20)})
     found = found.select("doc_id", F.array_sort(F.concat(*KNOWN)).alias("known"), F.col("random"))
     free = F.expr("filter(random, x -> not exists(known, y -> x.start < y.end and y.start < x.end))")
-    found = found.select("doc_id", "known", free.alias("random"))
-    pairs = found.select("doc_id", F.explode("random").alias("span")).distinct().select(
-        "doc_id", "span", F.explode(_pairs("span.value")).alias("pair"))
-    judged = (pairs.join(F.broadcast(models), "pair", "left").groupBy("doc_id", "span")
+    found = settled(found.select("doc_id", "known", free.alias("random")).withColumn("row_id", F.monotonically_increasing_id()))
+    pairs = found.select("row_id", F.explode("random").alias("span")).select(
+        "row_id", "span", F.explode(_pairs("span.value")).alias("pair"))
+    judged = (pairs.join(F.broadcast(models), "pair", "left").groupBy("row_id", "span")
               .agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("mean")).where(F.col("mean") > threshold)
-              .groupBy("doc_id").agg(F.array_sort(F.collect_list("span")).alias("judged")))
-    return found.select("doc_id", "known").join(judged, "doc_id", "left").select(
+              .groupBy("row_id").agg(F.array_sort(F.collect_list("span")).alias("judged")))
+    return found.drop("random").join(judged, "row_id", "left").select(
         "doc_id", "known", F.coalesce("judged", F.array().cast(SPANS)).alias("judged"))

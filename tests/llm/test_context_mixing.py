@@ -31,6 +31,15 @@ def test_scores(spark, monkeypatch, common):
     assert found[len(texts) - 1].bits_per_byte > 5
 
 
+def test_rows_with_missing_and_repeated_numbers_keep_their_own_score(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "COMMON", 1)
+    docs = corpus(spark, ["a b c", "a", "d e a", "f"]).selectExpr("*", "true as learn")
+    expected = sorted(x.base_score for x in text_scores(docs).collect())
+    for number in ("cast(null as long)", "7L"):
+        found = text_scores(docs.selectExpr(f"{number} as doc_id", "text", "learn")).collect()
+        assert sorted(x.base_score for x in found) == pytest.approx(expected)
+
+
 def test_code_lengths_belong_to_a_probability(spark):
     docs = corpus(spark, ["ab ac ab", "ab b"]).selectExpr("*", "true as learn")
     mixer = context_mixing.train_mixer(context_mixing.count_words(docs))

@@ -51,5 +51,7 @@ def test_random_strings_are_told_from_identifiers(spark):
     texts = [f"see {random_string() if i % 2 else identifier()} here" for i in range(200)]
     found = {x.doc_id: len(x.judged) for x in secret_spans(corpus(spark, texts), models).collect()}
     assert sum(found[i] == i % 2 for i in range(200)) >= 196
+    unclear = corpus(spark, texts).selectExpr("if(doc_id % 4 < 2, null, 5) as doc_id", "text")
+    assert sorted(len(x.judged) for x in secret_spans(unclear, models).collect()) == sorted(found.values())
     assert secret_spans(spark.createDataFrame([], SCHEMA), models).count() == 0
     assert sum(len(x.judged) for x in secret_spans(corpus(spark, [" ".join(words(rng, 50))]), models).collect()) == 0
