@@ -20,8 +20,10 @@ from aerolake.llm import language_id, secrets, word_bpe
 from aerolake.llm.context_mixing import text_scores
 from aerolake.llm.exact_copies import exact_copies
 from aerolake.llm.main_text import main_texts
+from aerolake.llm.sharding import interleaved_shards
 from aerolake.llm.similar_lines import repeated_lines
 from aerolake.llm.similar_texts import similar_text_components
+from aerolake.llm.tables import settled
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,3 +115,13 @@ def article_texts(spark: SparkSession, tables: str) -> DataFrame:
 def duplicate_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Lines of all documents that repeat an earlier line, exactly or nearly, and the line that stays."""
     return repeated_lines(_documents(spark, tables))
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's place in 40 shards of equal row counts that all have the corpus' mixture of sources."""
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    documents = settled(_documents(spark, tables).select(
+        "doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")))
+    return interleaved_shards(documents, shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
