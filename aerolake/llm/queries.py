@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from aerolake.llm import benchmark_passages as passages
 from aerolake.llm import language_id, secrets, word_bpe
+from aerolake.llm import token_alignment as alignment
 from aerolake.llm.context_mixing import text_scores
 from aerolake.llm.exact_copies import exact_copies
+from aerolake.llm.hard_negatives import hard_negatives
 from aerolake.llm.main_text import main_texts
 from aerolake.llm.sharding import interleaved_shards
 from aerolake.llm.similar_lines import repeated_lines
@@ -125,3 +127,23 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     return interleaved_shards(documents, shards=40).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How two tokenizers' tokens fit together in each document, and how usual their links are in all documents."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as definition:
+        with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as model:
+            aligned = alignment.aligned_texts(_documents(spark, tables), definition.read(), model.read())
+    return alignment.link_strengths(settled(alignment.group_digests(aligned))).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def mined_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with every seventh vector's label moved on by one."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet").where(finite).select(
+        F.col("vec_id").alias("id"), F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        (F.col("vec_id") % 100 == 0).alias("anchor"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return hard_negatives(vectors)
