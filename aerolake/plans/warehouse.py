@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.time import day_key, days_inclusive, key_date, local_bounds
 from aerolake.operators import readings, versions
-from aerolake.session import work_dir
+from aerolake.session import settled, work_dir
+from aerolake.sources.daytable import DayTable
 from aerolake.sources.sinks import clustered, read_days, write_days
 from aerolake.sources.tables import Tables
-from aerolake.sources.warehouse import Warehouse
+from aerolake.sources.warehouse import Warehouse, fresh_load_id
 
 CONTENT = versions.CONTENT_COLUMNS
 # Bounds of a day range that is open on one side.
@@ -180,16 +181,13 @@ def partition_relayout(spark: SparkSession, root: str, columns: tuple[str, ...]
     return copy
 
 
-def compact(wh: Warehouse, run_id: str) -> list[dict]:
-    """Rewrite every table's current content as one new load and log it as one table-wide snapshot."""
+def compact(wh: Warehouse, run_id: str) -> DataFrame:
+    """Rewrite every table's current content as one new load, logged as one table-wide snapshot."""
     token = uuid.uuid4().hex[:16]
-    cur = wh.content().withColumn("load_id", F.concat_ws("-", F.lit(token), F.lit("compact"), F.sha2("table_name", 256).substr(1, 8)))
-    (clustered(cur.select(*wh.own_rows().columns), ("table_name", "measurement_date", "load_id"),
-               "station_number", "timestamp_measured")
-     .write.mode("append").partitionBy("table_name", "measurement_date", "load_id").parquet(wh.rows_path))
-    counts = (wh.own_rows().where(F.col("load_id").startswith(token)).groupBy("table_name", "load_id")
-              .agg(F.count("*").alias("n")).collect())
-    return wh.log_existing_loads([(r["table_name"], None, r["load_id"], r["n"]) for r in counts], run_id, "replace")
+    wh.append_rows(wh.content().withColumn("load_id", fresh_load_id(token, F.lit("compact"))))
+    tables = (wh.written_loads(token).groupBy("table_name", "load_id").agg(F.sum("added_records").alias("added_records"))
+              .withColumn("partition_key", F.lit(None).cast("string")))
+    return wh.log_loads(tables, token, run_id, operation="replace")
 
 
 def compact_current_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -199,33 +197,39 @@ def compact_current_rows(spark: SparkSession, root: str) -> DataFrame:
     return wh.content().select(*CONTENT)
 
 
-def rollback(wh: Warehouse, target: DataFrame, run_id: str) -> list[dict]:
-    """Make each table's current content equal its content as of ``target`` (table_name, upto_seq).
+def differing_days(wh: Warehouse, target: DataFrame) -> DataFrame:
+    """(table_name, partition_key) of days whose current content isn't that of ``target`` (table_name, upto_seq).
 
-    A day is compared by its visible load, a 0-record load counting as no
-    load. Days that already match are left alone; the others get a new load
-    holding the target's rows, or a 0-record load when the day was empty at
-    the target. Every earlier snapshot stays in the log.
+    Only days that show another load now than at the target are read and compared.
     """
-    rows, log = wh.rows(), wh.snapshots()
-    effective = lambda df, name: df.select(
-        "table_name", "partition_key", F.when(F.col("added_records") > 0, F.struct("load_id", "wide")).alias(name))
-    now = effective(versions.day_loads(log).join(target.select("table_name"), "table_name", "left_semi"), "now")
-    then = effective(versions.day_loads(log, target), "then")
-    changed = (now.join(then, ["table_name", "partition_key"], "full")
+    log, day = wh.snapshots(), ["table_name", "partition_key"]
+    shown = lambda loads, name: loads.select(*day, F.struct("load_id", "wide").alias(name))
+    now = versions.day_loads(log).join(target.select("table_name"), "table_name", "left_semi")
+    changed = (shown(now, "now").join(shown(versions.day_loads(log, target), "then"), day, "full")
                .where(~F.col("now.load_id").eqNullSafe(F.col("then.load_id"))))
-    plan = changed.select("table_name", "partition_key", F.col("then.load_id").alias("load_id")).collect()
-    restore = [(r["table_name"], r["load_id"], r["partition_key"]) for r in plan if r["load_id"] is not None]
-    clear = [(r["table_name"], r["partition_key"]) for r in plan if r["load_id"] is None]
-    if not restore:
-        token = uuid.uuid4().hex[:16]
-        return wh.log_existing_loads([(t, d, f"{token}-empty-{i}", 0) for i, (t, d) in enumerate(clear)],
-                                     run_id, "overwrite")
-    loads = (wh.spark.createDataFrame(restore, "table_name STRING, load_id STRING, partition_key STRING")
-             .select("table_name", "load_id", key_date("partition_key").alias("only_day")))
-    batch = versions.select_rows(rows, loads).select(
-        *[F.col(f"r.{c}").alias(c) for c in ["table_name", *CONTENT[1:]]])
-    return wh.commit_days(batch, run_id, clear=clear, operation="overwrite")
+
+    def sums(side: str) -> DataFrame:
+        loads = changed.where(f"{side} is not null").select(*day, f"{side}.*")
+        rows = versions.select_rows(wh.rows(), versions.visible_loads(loads)).select("r.*")
+        return rows.groupBy("table_name", day_key("measurement_date").alias("partition_key")).agg(
+            F.struct(F.count("*"), F.sum(F.xxhash64(*[c for c in rows.columns if c != "load_id"]).cast("decimal(38,0)"))).alias(side))
+
+    return (sums("now").join(sums("then"), day, "full").where(~F.col("now").eqNullSafe(F.col("then")))
+            .select(*day, F.col("then").isNull().alias("empty")))
+
+
+def rollback(wh: Warehouse, target: DataFrame, run_id: str) -> DataFrame:
+    """Make each table's current content equal its content as of ``target`` (table_name, upto_seq).
+
+    Days whose content matches already are left alone; the others get a new
+    load holding the target's rows, or a 0-record load when the day was empty
+    at the target. Every earlier snapshot stays in the log.
+    """
+    days = settled(differing_days(wh, target))
+    loads = versions.day_loads(wh.snapshots(), target).join(days, ["table_name", "partition_key"], "left_semi")
+    loads = loads.select("table_name", "load_id", key_date("partition_key").alias("only_day"))
+    batch = versions.select_rows(wh.rows(), loads).select(*[F.col(f"r.{c}").alias(c) for c in CONTENT])
+    return wh.commit_days(batch, run_id, clear=days.where("empty"), operation="overwrite")
 
 
 def rollback_to_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -293,7 +297,7 @@ def load_batch(landed: DataFrame, stations: DataFrame, first: str | None, last:
                          "station_number", "formula", "timestamp_measured", "value")
 
 
-def load_days(wh: Warehouse, batch: DataFrame, run_id: str, first: str | None = None, last: str | None = None) -> list[dict]:
+def load_days(wh: Warehouse, batch: DataFrame, run_id: str, first: str | None = None, last: str | None = None) -> DataFrame:
     """Commit the batch day by day; days outside first..last are rejected before logging."""
     allowed = days_inclusive(first, last) if first and last else None
     return wh.commit_days(batch, run_id, days=allowed)
@@ -320,10 +324,9 @@ def load_resumable(wh: Warehouse, batch: DataFrame, run_id: str, days: list[str]
     return max_chunks is None or len(chunks) <= max_chunks
 
 
-def loaded_content(wh: Warehouse, entries: list[dict]) -> DataFrame:
-    pairs = wh.spark.createDataFrame([(e["table_name"], e["partition_key"]) for e in entries],
-                                     "table_name STRING, partition_key STRING")
-    days = pairs.select("table_name", F.col("partition_key").cast("date").alias("measurement_date"))
+def loaded_content(wh: Warehouse, loads: DataFrame) -> DataFrame:
+    """Current content of the tables' days that ``loads`` (logged snapshots) loaded."""
+    days = loads.select("table_name", F.col("partition_key").cast("date").alias("measurement_date")).distinct()
     return (wh.content().join(days, ["table_name", "measurement_date"], "left_semi")
             .select("table_name", "measurement_date", "station_number", "formula", "timestamp_measured", "value"))
 
@@ -332,20 +335,16 @@ def load_daily_warehouse(spark: SparkSession, root: str, first: str | None = Non
     """Load the current landing into each network's table for a day range; return the loaded days' content."""
     t = Tables(spark, root)
     wh = copy_warehouse(spark, root, "load_daily_warehouse")
-    entries = load_days(wh, load_batch(t.landed_records, t.stations, first, last), str(uuid.uuid4()), first, last)
-    return loaded_content(wh, entries)
+    loads = load_days(wh, load_batch(t.landed_records, t.stations, first, last), str(uuid.uuid4()), first, last)
+    return loaded_content(wh, loads)
 
 
 def daily_partition_write(spark: SparkSession, root: str, day: str = "2024-11-07") -> DataFrame:
     """Commit one local day as a new load of each network's table; return the logged snapshot rows."""
     t = Tables(spark, root)
     wh = copy_warehouse(spark, root, "daily_partition_write")
-    entries = load_days(wh, load_batch(t.landed_records, t.stations, day, day), str(uuid.uuid4()), day, day)
-    return spark.createDataFrame(
-        [(e["table_name"], e["sequence_number"], e["parent_snapshot_id"], e["operation"], e["partition_key"],
-          e["added_records"]) for e in entries],
-        "table_name STRING, sequence_number BIGINT, parent_snapshot_id BIGINT, operation STRING, "
-        "partition_key STRING, added_records BIGINT")
+    loads = load_days(wh, load_batch(t.landed_records, t.stations, day, day), str(uuid.uuid4()), day, day)
+    return loads.select("table_name", "sequence_number", "parent_snapshot_id", "operation", "partition_key", "added_records")
 
 
 def reconcile(clean: DataFrame, stations: DataFrame, current: DataFrame) -> DataFrame:
@@ -385,14 +384,14 @@ def run_day(spark: SparkSession, landing_store, responses: DataFrame, stations:
     landed = land_responses(spark, landing_store, responses, f"{out}/failures-all")
     failure_table(spark, f"{out}/failures-all").read().where(F.col("partition_key") == day) \
         .write.mode("overwrite").parquet(f"{out}/failures")
-    entries = load_days(wh, load_batch(landed, stations, day, day), str(uuid.uuid4()), day, day)
-    loaded = [(e["table_name"],) for e in entries]
-    tables = spark.createDataFrame(loaded or [], "table_name STRING")
-    fresh = versions.group_averages(
-        wh.content().where(F.col("measurement_date") == F.lit(day).cast("date")).join(tables, "table_name", "left_semi"))
-    write_days(fresh.select(*AVERAGE_COLUMNS), f"{out}/daily_average")
-    return read_days(spark, f"{out}/daily_average", AVERAGE, AVERAGE_COLUMNS).where(
-        F.col("measurement_date") == F.lit(day).cast("date"))
+    run_id = str(uuid.uuid4())
+    load_days(wh, load_batch(landed, stations, day, day), run_id, day, day)
+    fresh = versions.group_averages(wh.content().where(F.col("measurement_date") == F.lit(day).cast("date")))
+    averages = DayTable(spark, f"{out}/daily_average", AVERAGE, day="measurement_date", marker="table_name",
+                        cluster_by=("station_number",))
+    averages.rewrite_days(fresh, spark.createDataFrame([(dt.date.fromisoformat(day),)], "measurement_date DATE"))
+    loaded = wh.snapshots().where(F.col("run_id") == run_id)
+    return averages.read().where(F.col("measurement_date") == F.lit(day).cast("date")).join(loaded, "table_name", "left_semi")
 
 
 def daily_end_to_end(spark: SparkSession, root: str, day: str = "2024-11-07") -> DataFrame:

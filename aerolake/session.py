@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -62,3 +62,10 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one job run's tables."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def settled(table: DataFrame) -> DataFrame:
+    """The table computed once and stored under the shared folder, where later steps and retried tasks read it."""
+    path = work_dir(table.sparkSession, "settled")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -135,7 +135,8 @@ def test_load_history_reload_empty_reload_and_abandoned_load(spark, tmp_path):
     wh.commit_days(batch(spark, "2021-01-02", [30.0]), "run2")
     wh.commit_days(batch(spark, "2021-01-01", [25.0]), "run3")
     wh.commit_days(batch(spark, "2021-01-02", [])
-                   .where("false"), "run4", clear=[("t", "2021-01-02")])
+                   .where("false"), "run4",
+                   clear=spark.createDataFrame([("t", "2021-01-02")], "table_name STRING, partition_key STRING"))
     wh.write_rows(batch(spark, "2021-01-01", [99.0]))  # rows whose commit never reaches the log
 
     def values_at(seq):

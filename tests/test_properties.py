@@ -67,7 +67,7 @@ def test_loading_twice_equals_loading_once(spark, small):
     e2 = warehouse.load_days(wh, b, "second", "2024-12-01", "2024-12-10")
     twice = warehouse.loaded_content(wh, e2).collect()
     assert sorted(map(tuple, once)) == sorted(map(tuple, twice))
-    assert {e["operation"] for e in e2} == {"overwrite"}
+    assert {e["operation"] for e in e2.collect()} == {"overwrite"}
 
 
 def test_approx_distinct_stations(spark, small):
