@@ -655,3 +655,24 @@ SELECT request_id, requested_at, fields,
             THEN 'added' ELSE 'same' END AS verdict
 FROM g
 """
+
+LOAD_CHANGED_DAYS_SQL = f"""
+WITH {CLEAN_READINGS_CTE},
+fetched AS (SELECT partition_key, station_number, max(fetched_at) AS fetched_at FROM landed_records GROUP BY ALL),
+key_days AS (
+  SELECT DISTINCT partition_key, station_number,
+         CAST(timezone('Europe/Amsterdam', timestamp_measured) AS DATE) AS measurement_date FROM landed_records),
+changed AS (
+  SELECT 'air_quality.daily_' || network AS table_name, measurement_date, max(fetched_at) AS fetched_at
+  FROM key_days JOIN fetched USING (partition_key, station_number) JOIN stations USING (station_number) GROUP BY ALL),
+loaded AS (
+  SELECT table_name, CAST(partition_key AS DATE) AS measurement_date, arg_max(committed_at, sequence_number) AS committed_at
+  FROM snapshots GROUP BY ALL),
+counts AS (
+  SELECT 'air_quality.daily_' || network AS table_name, measurement_date, count(*) AS n
+  FROM clean JOIN stations USING (station_number) GROUP BY ALL)
+SELECT table_name, measurement_date, CASE WHEN committed_at IS NULL THEN 'append' ELSE 'overwrite' END AS operation,
+       coalesce(n, 0) AS added_records
+FROM changed LEFT JOIN loaded USING (table_name, measurement_date) LEFT JOIN counts USING (table_name, measurement_date)
+WHERE (committed_at IS NULL OR fetched_at > committed_at) AND (committed_at IS NOT NULL OR n > 0)
+"""
