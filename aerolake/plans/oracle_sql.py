@@ -676,3 +676,14 @@ SELECT table_name, measurement_date, CASE WHEN committed_at IS NULL THEN 'append
 FROM changed LEFT JOIN loaded USING (table_name, measurement_date) LEFT JOIN counts USING (table_name, measurement_date)
 WHERE (committed_at IS NULL OR fetched_at > committed_at) AND (committed_at IS NOT NULL OR n > 0)
 """
+
+LANDING_WRITE_EMPTY_KEYS_SQL = """
+WITH answered AS (
+  SELECT partition_key, station_number, arg_max(json_array_length(body), (requested_at, request_id)) AS n_records
+  FROM (SELECT DISTINCT ON (request_id) * FROM api_responses)
+  WHERE status_code = 200 AND json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY' GROUP BY ALL),
+emptied AS (SELECT partition_key, station_number, TRUE AS emptied FROM answered WHERE n_records = 0),
+landed AS (SELECT partition_key, station_number, count(*) AS n FROM landed_records GROUP BY ALL)
+SELECT partition_key, station_number, coalesce(n, 0) AS rows_before, CASE WHEN emptied THEN 0 ELSE n END AS rows_after
+FROM landed FULL JOIN emptied USING (partition_key, station_number)
+"""
