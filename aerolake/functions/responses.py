@@ -45,9 +45,31 @@ def outcome(status: Column | str = "status_code", n_records: Column | str = "n_r
             .otherwise(F.lit(OK)))
 
 
+def _elements(body: Column, wanted: bool) -> Column:
+    """The body's array elements that can be records (objects and JSON null), or those that can't."""
+    def fits(element: Column) -> Column:
+        kind = F.schema_of_variant(element)
+        return (kind.startswith("OBJECT") | (kind == "VOID")) == wanted
+
+    return F.filter(F.from_json(body, "array<variant>"), fits)
+
+
 def records(body: Column | str = "body") -> Column:
-    """The body as an array of typed records (field type mismatches read as null)."""
-    return F.from_json(F.col(body) if isinstance(body, str) else body, BODY_TYPE)
+    """The body as an array of typed records (field type mismatches read as null).
+
+    Elements that aren't records are left out; ``stray_elements`` has them. A
+    body is read as a whole, and element by element only if that fails.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    return F.coalesce(F.from_json(body, BODY_TYPE),
+                      F.transform(_elements(body, True), lambda x: F.from_json(F.to_json(x), RECORD_TYPE)))
+
+
+def stray_elements(body: Column | str = "body") -> Column:
+    """JSON text of the elements of the body's array that aren't records."""
+    body = F.col(body) if isinstance(body, str) else body
+    strays = F.transform(_elements(body, False), lambda x: F.to_json(x))
+    return F.when(F.from_json(body, BODY_TYPE).isNull(), strays).otherwise(F.array().cast("array<string>"))
 
 
 def instant(text: Column | str) -> Column:

@@ -687,3 +687,17 @@ landed AS (SELECT partition_key, station_number, count(*) AS n FROM landed_recor
 SELECT partition_key, station_number, coalesce(n, 0) AS rows_before, CASE WHEN emptied THEN 0 ELSE n END AS rows_after
 FROM landed FULL JOIN emptied USING (partition_key, station_number)
 """
+
+LOAD_ADDED_FIELDS_SQL = f"""
+WITH {REQUESTS_CTE},
+newest AS (
+  SELECT partition_key, arg_max(body, (requested_at, request_id)) AS body FROM outs o
+  WHERE succeeded AND NOT EXISTS (
+    SELECT 1 FROM (SELECT unnest(from_json(o.body, '[{{"timestamp_measured": "VARCHAR"}}]')) AS e) x
+    WHERE TRY_CAST(x.e.timestamp_measured AS TIMESTAMPTZ) IS NULL)
+  GROUP BY partition_key, station_number)
+SELECT partition_key, e.station_number AS station_number, e.formula AS formula,
+       CAST(e.timestamp_measured AS TIMESTAMPTZ) AS timestamp_measured, e.value AS value, e.unit AS unit
+FROM (SELECT partition_key, unnest(from_json(body, '[{{"station_number": "BIGINT", "formula": "VARCHAR",
+        "timestamp_measured": "VARCHAR", "value": "DOUBLE", "unit": "VARCHAR"}}]')) AS e FROM newest)
+"""
