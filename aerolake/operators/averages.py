@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.time import day_hours, utc_hour
+from aerolake.functions.time import day_hours, local_date, utc_hour
 
 # Formula codes that get their own column in the wide daily table, in column order.
 PIVOT_FORMULAS = ["PM10", "PM25", "NO2", "O3", "NO", "SO2", "CO", "NH3"]
@@ -32,6 +32,25 @@ def hourly_average(readings: DataFrame) -> DataFrame:
     return readings.groupBy("station_number", "formula", hour).agg(*mean_and_count())
 
 
+def running_means(hourly: DataFrame, hours: int = 8, least: int = 6) -> DataFrame:
+    """The mean of the ``hours`` hourly means up to each hour, where ``least`` of these hours have one.
+
+    Every hourly mean counts towards its own hour and the ones after it, so an
+    hour without readings has its running mean too, and all that crosses the
+    shuffle are partial sums.
+    """
+    later = F.transform(F.sequence(F.lit(0), F.lit(hours - 1)), lambda x: F.col("hour_start") + F.make_dt_interval(hours=x))
+    spread = hourly.where("n_value > 0").select("station_number", "formula", F.explode(later).alias("hour_start"), "avg_value")
+    return (spread.groupBy("station_number", "formula", "hour_start")
+            .agg(F.avg("avg_value").alias("running_mean"), F.count("*").alias("n_hours")).where(F.col("n_hours") >= least))
+
+
+def daily_peaks(running: DataFrame) -> DataFrame:
+    """The highest running mean of each local day, the day on which a mean's last hour starts, and their number."""
+    return running.groupBy(local_date("hour_start").alias("measurement_date"), "station_number", "formula").agg(
+        F.max("running_mean").alias("peak_value"), F.count("*").alias("n_means"))
+
+
 def day_coverage(readings: DataFrame) -> DataFrame:
     """Distinct UTC hours with a non-null value per day, station and formula, against the day length.
 

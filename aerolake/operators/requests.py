@@ -143,3 +143,43 @@ def attempt_outcomes(outs: DataFrame) -> DataFrame:
     counts = outs.groupBy("attempt", "status_code").agg(F.count("*").alias("n_requests"))
     per_attempt = Window.partitionBy("attempt")
     return counts.withColumn("share", F.col("n_requests") / F.sum("n_requests").over(per_attempt))
+
+
+def backfill_rounds(outs: DataFrame, landed_keys: DataFrame) -> DataFrame:
+    """Per backfill and round (attempt number): its requests, and the gaps before and after it.
+
+    A backfill's gaps are the keys that it asks for and that hold no landed
+    rows. A gap closes with the backfill's first successful round for it.
+    """
+    asked = outs.where(F.col("backfill_id").isNotNull())
+    rounds = asked.groupBy("backfill_id", F.col("attempt").alias("round")).agg(F.count("*").alias("n_requests"))
+    gaps = (asked.groupBy("backfill_id", *KEY).agg(F.min(F.when(F.col("succeeded"), F.col("attempt"))).alias("round"))
+            .join(landed_keys, KEY, "left_anti"))
+    total = gaps.groupBy("backfill_id").agg(F.count("*").alias("gaps"))
+    closed = gaps.where(F.col("round").isNotNull()).groupBy("backfill_id", "round").agg(F.count("*").alias("closed"))
+    so_far = Window.partitionBy("backfill_id").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    after = F.coalesce("gaps", F.lit(0)) - F.sum(F.coalesce("closed", F.lit(0))).over(so_far)
+    return (rounds.join(closed, ["backfill_id", "round"], "left").join(total, "backfill_id", "left")
+            .withColumn("gaps_after", after)
+            .select("backfill_id", "round", (F.col("gaps_after") + F.coalesce("closed", F.lit(0))).alias("gaps_before"),
+                    "gaps_after", "n_requests"))
+
+
+def lane_budgets(fetch_calls: DataFrame, calls: int = 100, period_seconds: int = 300) -> DataFrame:
+    """Per lane of each fetch: its calls, its runs, and its busiest period against its share of the budget.
+
+    Calls are counted in the periods that start with one of them. As in
+    ``busiest_window``, each call also lies in the time bucket before its own,
+    so that no task sees more than two periods of a lane.
+    """
+    period = period_seconds * 1_000_000
+    made = (fetch_calls.dropDuplicates(["call_id"])
+            .select("fetch_id", "lane", "lane_run", F.unix_micros("called_at").alias("t"))
+            .withColumn("bucket", F.floor(F.col("t") / period)))
+    placed = made.select("fetch_id", "lane", "lane_run", "t", F.col("bucket").alias("own"),
+                         F.explode(F.array("bucket", F.col("bucket") - 1)).alias("bucket"))
+    ahead = Window.partitionBy("fetch_id", "lane", "bucket").orderBy("t").rangeBetween(0, period - 1)
+    lanes = (placed.withColumn("in_window", F.count("*").over(ahead)).where("own = bucket").groupBy("fetch_id", "lane")
+             .agg(F.count("*").alias("n_calls"), F.count_distinct("lane_run").alias("n_runs"), F.max("in_window").alias("max_in_window")))
+    share = F.floor(F.lit(calls) / F.count("*").over(Window.partitionBy("fetch_id")))
+    return lanes.withColumn("lane_budget", share).withColumn("over_budget", F.col("max_in_window") > F.col("lane_budget"))

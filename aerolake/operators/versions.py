@@ -237,3 +237,27 @@ def widened_content(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     loads = (snapshots.groupBy("table_name", "load_id").agg(F.bool_or(has_field("unit")).alias("has_unit")))
     c = content(rows, snapshots).join(loads, ["table_name", "load_id"], "left")
     return c.withColumn("unit", F.when(F.col("has_unit"), F.col("unit"))).drop("has_unit")
+
+
+def reading_stretches(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every value that each reading has had, with the version that brought it and how long it held.
+
+    A day's loads are numbered in order. A reading holds its value for as long
+    as loads in a row repeat it; a load without the reading, or with another
+    value, ends that. Windows hold one day's loads or one reading's values.
+    """
+    day = ["table_name", "partition_key"]
+    reading = ["table_name", "measurement_date", "station_number", "formula", "timestamp_measured"]
+    in_order = Window.partitionBy(*day).orderBy("sequence_number")
+    loads = snapshots.where(F.col("partition_key").isNotNull()).select(
+        *day, "load_id", "sequence_number", "committed_at", F.row_number().over(in_order).alias("number"),
+        F.lead("committed_at").over(in_order).alias("replaced_at"))
+    held = (rows.join(loads.drop("partition_key"), ["table_name", "load_id"])
+            .groupBy(*reading, "number", "sequence_number", "committed_at", "replaced_at").agg(F.max("value").alias("value")))
+    by_load = Window.partitionBy(*reading).orderBy("number")
+    goes_on = (F.lag("number").over(by_load) == F.col("number") - 1) & F.lag("value").over(by_load).eqNullSafe(F.col("value"))
+    stretches = (held.withColumn("begins", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+                 .withColumn("stretch", F.sum("begins").over(by_load)))
+    return stretches.groupBy(*reading, "stretch").agg(
+        F.first("value").alias("value"), F.min("sequence_number").alias("first_version"), F.min("committed_at").alias("valid_from"),
+        F.max(F.struct("number", "replaced_at"))["replaced_at"].alias("valid_to")).drop("stretch")

@@ -701,3 +701,90 @@ SELECT partition_key, e.station_number AS station_number, e.formula AS formula,
 FROM (SELECT partition_key, unnest(from_json(body, '[{{"station_number": "BIGINT", "formula": "VARCHAR",
         "timestamp_measured": "VARCHAR", "value": "DOUBLE", "unit": "VARCHAR"}}]')) AS e FROM newest)
 """
+
+PEAK_EIGHT_HOUR_MEAN_SQL = f"""
+WITH {CLEAN_READINGS_CTE},
+hourly AS (
+  SELECT station_number, formula, CAST(floor(epoch(timestamp_measured) / 3600) AS BIGINT) AS h, avg(value) AS v
+  FROM clean WHERE formula IN ('O3', 'CO') AND value IS NOT NULL GROUP BY ALL),
+hours AS (SELECT DISTINCT station_number, formula, h + i AS h FROM hourly, range(8) r(i)),
+means AS (
+  SELECT station_number, formula, a.h, avg(v) AS m
+  FROM hours a JOIN hourly b USING (station_number, formula) WHERE b.h BETWEEN a.h - 7 AND a.h
+  GROUP BY ALL HAVING count(*) >= 6)
+SELECT CAST(timezone('Europe/Amsterdam', to_timestamp(h * 3600)) AS DATE) AS measurement_date, station_number, formula,
+       max(m) AS peak_value, count(*) AS n_means
+FROM means GROUP BY ALL
+"""
+
+BACKFILL_ROUNDS_REPORT_SQL = f"""
+WITH {REQUESTS_CTE},
+rounds AS (SELECT backfill_id, attempt AS round, count(*) AS n_requests FROM outs WHERE backfill_id IS NOT NULL GROUP BY ALL),
+gaps AS (
+  SELECT backfill_id, partition_key, station_number, min(attempt) FILTER (WHERE succeeded) AS closed_in
+  FROM outs o WHERE backfill_id IS NOT NULL AND NOT EXISTS (
+    FROM landed_records l WHERE l.partition_key = o.partition_key AND l.station_number = o.station_number)
+  GROUP BY ALL)
+SELECT backfill_id, round, count(g.partition_key) FILTER (WHERE closed_in IS NULL OR closed_in >= round) AS gaps_before,
+       count(g.partition_key) FILTER (WHERE closed_in IS NULL OR closed_in > round) AS gaps_after, n_requests
+FROM rounds LEFT JOIN gaps g USING (backfill_id) GROUP BY backfill_id, round, n_requests
+"""
+
+# A range starts at a missing day without one before it, and ends at the first one without one after it.
+MISSING_KEY_RANGES_SQL = f"""
+WITH missing AS (SELECT station_number, CAST(partition_key AS DATE) AS d FROM ({MISSING_PARTITIONS_SQL})),
+firsts AS (SELECT * FROM missing m WHERE NOT EXISTS (FROM missing o WHERE o.station_number = m.station_number AND o.d = m.d - 1)),
+lasts AS (SELECT * FROM missing m WHERE NOT EXISTS (FROM missing o WHERE o.station_number = m.station_number AND o.d = m.d + 1))
+SELECT station_number, CAST(f.d AS VARCHAR) AS first_day, CAST(min(l.d) AS VARCHAR) AS last_day, min(l.d) - f.d + 1 AS n_days
+FROM firsts f JOIN lasts l USING (station_number) WHERE l.d >= f.d GROUP BY station_number, f.d
+"""
+
+FETCH_BUDGET_PER_LANE_SQL = """
+WITH calls AS (SELECT DISTINCT ON (call_id) * FROM fetch_calls),
+busy AS (
+  SELECT a.fetch_id, a.lane, a.call_id, count(*) AS n
+  FROM calls a JOIN calls b ON a.fetch_id = b.fetch_id AND a.lane = b.lane
+   AND b.called_at >= a.called_at AND b.called_at < a.called_at + INTERVAL 5 MINUTE GROUP BY ALL),
+budgets AS (SELECT fetch_id, 100 // count(DISTINCT lane) AS lane_budget FROM calls GROUP BY ALL)
+SELECT fetch_id, lane, count(*) AS n_calls, count(DISTINCT lane_run) AS n_runs, max(n) AS max_in_window, lane_budget,
+       max(n) > lane_budget AS over_budget
+FROM calls JOIN busy USING (fetch_id, lane, call_id) JOIN budgets USING (fetch_id) GROUP BY fetch_id, lane, lane_budget
+"""
+
+# Without the quantiles, which are estimates.
+MONTHLY_AVERAGE_FROM_DAYS_SQL = f"""
+WITH {CLEAN_READINGS_CTE}
+SELECT CAST(date_trunc('month', measurement_date) AS DATE) AS month, station_number, formula,
+       count(DISTINCT measurement_date) FILTER (WHERE value IS NOT NULL) AS n_days, count(value) AS n_value, avg(value) AS avg_value
+FROM clean GROUP BY ALL
+"""
+
+# Every version of a table with what it holds of each reading; a stretch starts where the version before held something else.
+READING_HISTORY_SQL = """
+WITH loads AS (
+  SELECT table_name, partition_key, load_id, sequence_number, committed_at,
+         lead(sequence_number) OVER d AS next_number, lead(committed_at) OVER d AS next_at
+  FROM snapshots WINDOW d AS (PARTITION BY table_name, partition_key ORDER BY sequence_number)),
+held AS (
+  SELECT table_name, measurement_date, station_number, formula, timestamp_measured, sequence_number, committed_at,
+         next_number, next_at, max(value) AS value
+  FROM warehouse_rows JOIN loads USING (table_name, load_id) GROUP BY ALL),
+follows AS (
+  SELECT a.*, b.sequence_number IS NOT NULL AS repeated
+  FROM held a LEFT JOIN held b
+    ON a.table_name = b.table_name AND a.measurement_date = b.measurement_date AND a.station_number = b.station_number
+   AND a.formula = b.formula AND a.timestamp_measured = b.timestamp_measured AND a.next_number = b.sequence_number
+   AND a.value IS NOT DISTINCT FROM b.value),
+firsts AS (
+  SELECT * FROM held a WHERE NOT EXISTS (
+    FROM held b WHERE a.table_name = b.table_name AND a.measurement_date = b.measurement_date
+     AND a.station_number = b.station_number AND a.formula = b.formula AND a.timestamp_measured = b.timestamp_measured
+     AND b.next_number = a.sequence_number AND a.value IS NOT DISTINCT FROM b.value))
+SELECT f.table_name, f.measurement_date, f.station_number, f.formula, f.timestamp_measured, f.value,
+       f.sequence_number AS first_version, f.committed_at AS valid_from,
+       arg_min_null(l.next_at, l.sequence_number) AS valid_to
+FROM firsts f JOIN follows l
+  ON f.table_name = l.table_name AND f.measurement_date = l.measurement_date AND f.station_number = l.station_number
+ AND f.formula = l.formula AND f.timestamp_measured = l.timestamp_measured AND NOT l.repeated AND l.sequence_number >= f.sequence_number
+GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.functions.text import strip_blanks
+from aerolake.functions.text import formula_code, strip_blanks
 from aerolake.functions.time import (DAY_KEY_FORMAT, LOCAL_ZONE, as_date, day_hours, day_start, local_bounds,
                                      utc_hour)
 from aerolake.operators import averages, readings
@@ -96,6 +96,14 @@ def hourly_average(spark: SparkSession, root: str) -> DataFrame:
     return averages.hourly_average(readings.clean_readings(Tables(spark, root).landed_records))
 
 
+def peak_eight_hour_mean(spark: SparkSession, root: str, formulas: tuple[str, ...] = ("O3", "CO")) -> DataFrame:
+    """Per station and local day, the highest running 8-hour mean of the gases whose limits refer to it."""
+    landed = Tables(spark, root).landed_records.where(formula_code("formula").isin(*formulas))
+    hourly = averages.hourly_average(readings.one_per_instant(readings.normalised(landed.join(
+        readings.newest_runs(Tables(spark, root).landed_records), [*readings.KEY, "run_id"], "left_semi"))))
+    return averages.daily_peaks(averages.running_means(hourly))
+
+
 def enrich(clean: DataFrame, stations: DataFrame) -> DataFrame:
     """Attach registry attributes to every reading; unregistered stations keep null attributes."""
     attrs = stations.select("station_number", "station_code",

@@ -68,6 +68,22 @@ def missing_partitions(spark: SparkSession, root: str, start: str = GRID_START,
                              requests.key_attempts(requests.outcomes(t.api_responses)))
 
 
+def missing_key_ranges(spark: SparkSession, root: str, start: str = GRID_START, end: str = GRID_END) -> DataFrame:
+    """Per station, the unbroken ranges of days that a backfill must fetch."""
+    return keys.day_ranges(missing_partitions(spark, root, start, end))
+
+
+def backfill_rounds_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per backfill round, the gaps before and after it and what it cost in requests."""
+    t = Tables(spark, root)
+    return requests.backfill_rounds(requests.outcomes(t.api_responses), keys.landed_keys(t.landed_records))
+
+
+def fetch_budget_per_lane(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch lane, its busiest five minutes against its share of the request budget."""
+    return requests.lane_budgets(Tables(spark, root).fetch_calls)
+
+
 def station_failure_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per station: failed requests and keys, to spot stations that keep failing."""
     return requests.station_failures(requests.outcomes(Tables(spark, root).api_responses))

@@ -76,6 +76,12 @@ def snapshot_diff(spark: SparkSession, root: str, back: int = 10) -> DataFrame:
     return versions.diff(t.warehouse_rows, t.snapshots, old, new)
 
 
+def reading_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each value that every reading in the warehouse has had, and from when until when it held."""
+    t = Tables(spark, root)
+    return versions.reading_stretches(t.warehouse_rows, t.snapshots)
+
+
 def schema_history(spark: SparkSession, root: str) -> DataFrame:
     """Each schema a table has had, when it first appeared and for how many commits."""
     return versions.schema_versions(Tables(spark, root).snapshots)

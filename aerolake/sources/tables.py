@@ -41,6 +41,11 @@ WAREHOUSE_ROWS = (
     "timestamp_measured TIMESTAMP, value DOUBLE, unit STRING, load_id STRING"
 )
 
+FETCH_CALLS = (
+    "call_id BIGINT, fetch_id STRING, lane INT, lane_run INT, executor STRING, called_at TIMESTAMP, "
+    "partition_key STRING, station_number BIGINT"
+)
+
 SCHEMAS = {
     "components": COMPONENTS,
     "stations": STATIONS,
@@ -48,6 +53,7 @@ SCHEMAS = {
     "landed_records": LANDED_RECORDS,
     "snapshots": SNAPSHOTS,
     "warehouse_rows": WAREHOUSE_ROWS,
+    "fetch_calls": FETCH_CALLS,
 }
 
 LANDED_COLUMNS = ["partition_key", "station_number", "formula", "timestamp_measured",
