@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.time import day_key, days_inclusive, key_date, local_bounds
 from aerolake.operators import readings, versions
 from aerolake.session import settled, work_dir
 from aerolake.sources.daytable import DayTable
-from aerolake.sources.sinks import clustered, read_days, write_days
+from aerolake.sources.sinks import clustered
 from aerolake.sources.tables import Tables
 from aerolake.sources.warehouse import Warehouse, fresh_load_id
 
@@ -22,7 +22,6 @@ FIRST_DAY, LAST_DAY = "1900-01-01", "9000-01-01"
 TABLE_PREFIX = "air_quality.daily_"
 AVERAGE = ("table_name STRING, measurement_date DATE, station_number BIGINT, formula STRING, "
            "avg_value DOUBLE, n_value BIGINT")
-AVERAGE_COLUMNS = ["table_name", "measurement_date", "station_number", "formula", "avg_value", "n_value"]
 
 
 def instant(text: str) -> dt.datetime:
@@ -114,56 +113,52 @@ def daily_average_as_of(spark: SparkSession, root: str) -> DataFrame:
     return versions.group_averages(versions.content(t.warehouse_rows, t.snapshots, upto))
 
 
+def average_table(spark: SparkSession, path: str) -> DayTable:
+    """The stored daily averages of all tables, partitioned by day."""
+    return DayTable(spark, path, AVERAGE, day="measurement_date", marker="table_name", cluster_by=("station_number",))
+
+
+def refresh_averages(averages: DayTable, rows: DataFrame, snapshots: DataFrame, upto: DataFrame | None = None) -> None:
+    """Recompute the averages of every day ever loaded, days that are empty by now included; other days stay."""
+    loaded = snapshots.select(key_date("partition_key").alias("measurement_date")).where("measurement_date is not null")
+    averages.rewrite_days(versions.group_averages(versions.content(rows, snapshots, upto)), loaded)
+
+
 def refresh_daily_average(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Recompute the daily average table from the current content, replacing the recomputed days."""
-    out = out or work_dir(spark, "refresh_daily_average")
     t = Tables(spark, root)
-    write_days(versions.group_averages(versions.content(t.warehouse_rows, t.snapshots)), out)
-    return read_days(spark, out, AVERAGE, AVERAGE_COLUMNS)
+    averages = average_table(spark, out or work_dir(spark, "refresh_daily_average"))
+    refresh_averages(averages, t.warehouse_rows, t.snapshots)
+    return averages.read()
 
 
-def merge_average(spark: SparkSession, rows: DataFrame, snapshots: DataFrame, base: DataFrame, path: str) -> None:
-    """Bring an average table built as of ``base`` up to the current content.
+def merge_average(averages: DayTable, rows: DataFrame, snapshots: DataFrame, base: DataFrame) -> None:
+    """Bring an average table built as of ``base`` (table_name, upto_seq) up to the current content.
 
-    Only days with a snapshot after the base are recomputed; each such day
-    is rewritten whole (its unchanged tables carried over), which upserts
-    changed groups and drops vanished ones, while other day folders are not
-    touched.
+    Only tables' days with a later snapshot are read and recomputed. Their
+    day folders are rewritten, other tables' averages carried over; other
+    days' folders aren't touched.
     """
-    later = (snapshots.join(base, "table_name").where(F.col("sequence_number") > F.col("upto_seq"))
-             .select("table_name", F.col("partition_key")))
-    wide = later.where(F.col("partition_key").isNull()).select("table_name").distinct()
-    if wide.limit(1).count():
-        later = versions.day_snapshots(snapshots).join(base, "table_name").where(
-            F.col("sequence_number") > F.col("upto_seq")).select("table_name", "partition_key")
-    changed = later.select("table_name", F.col("partition_key").try_cast("date").alias("measurement_date")).distinct()
-    days = changed.select("measurement_date").distinct()
-    current = versions.content(rows, snapshots).join(changed, ["table_name", "measurement_date"], "left_semi")
-    fresh = versions.group_averages(current)
-    existing = read_days(spark, path, AVERAGE, AVERAGE_COLUMNS)
-    carried = (existing.join(days, "measurement_date", "left_semi")
-               .join(changed, ["table_name", "measurement_date"], "left_anti"))
-    new_content = carried.unionByName(fresh.select(*AVERAGE_COLUMNS))
-    # A day left without groups is written as one placeholder row (null
-    # table_name), since an overwrite with no rows would keep its old files.
-    placeholders = (days.join(new_content.select("measurement_date").distinct(), "measurement_date", "left_anti")
-                    .select(F.lit(None).cast("string").alias("table_name"), "measurement_date",
-                            *[F.lit(None).cast(t).alias(c) for c, t in
-                              [("station_number", "bigint"), ("formula", "string"), ("avg_value", "double"),
-                               ("n_value", "bigint")]]))
-    staged = work_dir(spark, "average-staging")
-    new_content.unionByName(placeholders).write.parquet(staged)
-    write_days(spark.read.schema(AVERAGE).parquet(staged), path)
+    day = ["table_name", "partition_key"]
+    changed = (versions.day_snapshots(snapshots).join(base, "table_name").where("sequence_number > upto_seq and not wide")
+               .select(*day).distinct())
+    loads = versions.day_loads(snapshots).join(changed, day, "left_semi")
+    fresh = versions.group_averages(versions.select_rows(rows, versions.visible_loads(loads)).select("r.*"))
+    tables_days = changed.select("table_name", key_date("partition_key").alias("measurement_date"))
+    days = tables_days.select("measurement_date").distinct()
+    carried = (averages.read().join(days, "measurement_date", "left_semi")
+               .join(tables_days, ["table_name", "measurement_date"], "left_anti"))
+    averages.rewrite_days(carried.unionByName(fresh), days)
 
 
 def merge_daily_average(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Incrementally refresh an average table built at each table's middle snapshot."""
-    out = out or work_dir(spark, "merge_daily_average")
     t = Tables(spark, root)
+    averages = average_table(spark, out or work_dir(spark, "merge_daily_average"))
     base = versions.middle_snapshots(t.snapshots).select("table_name", "upto_seq")
-    write_days(versions.group_averages(versions.content(t.warehouse_rows, t.snapshots, base)), out)
-    merge_average(spark, t.warehouse_rows, t.snapshots, base, out)
-    return read_days(spark, out, AVERAGE, AVERAGE_COLUMNS).where(F.col("table_name").isNotNull())
+    refresh_averages(averages, t.warehouse_rows, t.snapshots, base)
+    merge_average(averages, t.warehouse_rows, t.snapshots, base)
+    return averages.read()
 
 
 # -- maintenance -------------------------------------------------------------
@@ -179,9 +174,11 @@ def partition_relayout(spark: SparkSession, root: str, columns: tuple[str, ...]
     t = Tables(spark, root)
     cur = versions.content(t.warehouse_rows, t.snapshots).select(*CONTENT, "load_id")
     finer = [c for c in ("station_number", "timestamp_measured") if c not in columns]
-    clustered(cur, tuple(columns), *finer).write.partitionBy(*columns).parquet(out)
+    written = Observation()
+    (clustered(cur.observe(written, F.count(F.lit(1)).alias("rows")), tuple(columns), *finer)
+     .write.partitionBy(*columns).parquet(out))
     copy = spark.read.schema(cur.schema).parquet(out).select(*CONTENT, "load_id")
-    n_src, n_copy = cur.count(), copy.count()
+    n_src, n_copy = written.get["rows"], copy.count()
     if n_src != n_copy:
         raise RuntimeError(f"relayout copy holds {n_copy} rows, source {n_src}; not switching")
     return copy
@@ -190,7 +187,7 @@ def partition_relayout(spark: SparkSession, root: str, columns: tuple[str, ...]
 def compact(wh: Warehouse, run_id: str) -> DataFrame:
     """Rewrite every table's current content as one new load, logged as one table-wide snapshot."""
     token = uuid.uuid4().hex[:16]
-    wh.append_rows(wh.content().withColumn("load_id", fresh_load_id(token, F.lit("compact"))))
+    wh.append_rows(wh.content().withColumn("load_id", fresh_load_id(token, F.lit("compact"))), by_day=False)
     tables = (wh.written_loads(token).groupBy("table_name", "load_id").agg(F.sum("added_records").alias("added_records"))
               .withColumn("partition_key", F.lit(None).cast("string")))
     return wh.log_loads(tables, token, run_id, operation="replace")
@@ -393,8 +390,7 @@ def run_day(spark: SparkSession, landing_store, responses: DataFrame, stations:
     run_id = str(uuid.uuid4())
     load_days(wh, load_batch(landed, stations, day, day), run_id, day, day)
     fresh = versions.group_averages(wh.content().where(F.col("measurement_date") == F.lit(day).cast("date")))
-    averages = DayTable(spark, f"{out}/daily_average", AVERAGE, day="measurement_date", marker="table_name",
-                        cluster_by=("station_number",))
+    averages = average_table(spark, f"{out}/daily_average")
     averages.rewrite_days(fresh, spark.createDataFrame([(dt.date.fromisoformat(day),)], "measurement_date DATE"))
     loaded = wh.snapshots().where(F.col("run_id") == run_id)
     return averages.read().where(F.col("measurement_date") == F.lit(day).cast("date")).join(loaded, "table_name", "left_semi")
