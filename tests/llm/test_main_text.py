@@ -1,4 +1,5 @@
 import re
+import time
 from html import unescape
 
 from pyspark.sql import functions as F
@@ -35,6 +36,27 @@ def test_names_that_only_mention_something_else_hide_nothing():
         assert main_text(text) == f"{PROSE} {PROSE}"
 
 
+def test_reader_comments_are_left_out_however_long_they_are():
+    comments = f"<p>{PROSE} {PROSE}</p>" * 12
+    for page in (f"<div><h1>Post</h1><p>{PROSE}</p><p>Short.</p></div>" + f'<article class="comment-body">{comments}</article>' * 3,
+                 f'<article><h1>Post</h1><p>{PROSE}</p><p>Short.</p><div id="comments">{comments}</div></article>',
+                 f'<main><h1>Post</h1><p>{PROSE}</p><p>Short.</p></main><section class="user-comments">{comments}</section>'):
+        assert main_text(f"<html><body><nav><a>Home</a></nav>{page}</body></html>") == f"Post {PROSE} Short."
+
+
+def test_prose_decides_between_articles():
+    teasers = "<article><h3>Other</h3><p>Read on</p></article>" * 4
+    page = f"<main><div><h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p></div></main><div>{teasers}</div>"
+    assert main_text(page) == f"Title {PROSE} {PROSE}"
+
+
+def test_long_broken_pages_take_linear_time():
+    for part in ("<a ", "<font>x<div>y", '<a "', "<p>x<b>", "</b>", "<!-- "):
+        started = time.process_time()
+        main_text(part * 30_000)
+        assert time.process_time() - started < 5, part
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "<", "<p", "<nav>Menu</nav>", "</p></b>", "plain &lt;b&gt; text")] == [
         "", "", "<", "<p", "", "", "plain <b> text"]
