@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.set_links import merge_similar
-from aerolake.llm.tables import id_and_bytes, settled
+from aerolake.llm.tables import id_and_bytes, packed
 from aerolake.llm.words import STEP
 
 #: Bytes per window, bands, and hashes per band. Two lines of similarity 0.8 meet in a band with a chance of 0.9998.
@@ -143,17 +143,20 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lines = [text_lines(x) for x in batch["text"].to_pylist()]
-        rows = [(doc_id, at, line_key(line)) for doc_id, own in zip(batch["doc_id"].to_pylist(), lines, strict=True)
+        rows = [(row, doc_id, at, line_key(line))
+                for row, doc_id, own in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), lines, strict=True)
                 for at, line in enumerate(own) if line]
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*rows, strict=True) if rows else [[]] * 3)],
-                                         ["doc_id", "line", "node"])
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*rows, strict=True) if rows else [[]] * 4)],
+                                         ["row", "doc_id", "line", "node"])
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier one.
 
     Returns ``doc_id``, ``line`` (its number from 0), and ``kept_doc_id`` and
-    ``kept_line``, the first line by document and number of the component.
+    ``kept_line``, the first line by document and number of the component, and
+    ``row``, which tells rows of ``docs`` apart if they share a ``doc_id`` or have
+    none (these come first).
     Lines are compared with A-Z in lower case and white space runs as one
     space, on windows of 5 bytes with a Jaccard similarity of ``percent`` or
     more. Blank lines never repeat; null texts have no lines. An empty table
@@ -161,26 +164,31 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = id_and_bytes(docs)
     alike = Window.partitionBy("signature")
-    index = settled(docs.select("text").mapInArrow(_index, "signature long, node long")
+    index = packed(docs.select("text").mapInArrow(_index, "signature long, node long")
                     .withColumns({"low": F.min("node").over(alike), "high": F.max("node").over(alike)})
                     .where("low <> high").select("signature", "node"))
     marked = docs.sparkSession.sparkContext.broadcast(marked_slots(index))
     texts = docs.select("text").mapInArrow(lambda batches: _texts(batches, marked), "node long, tokens binary")
-    nodes = settled(texts.join(index.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    nodes = packed(texts.join(index.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
                     .mapInArrow(_sizes, "node long, n long, tokens binary"))
     merged = merge_similar(index.join(nodes.select("node", "n"), "node").withColumn("own", F.lit(0)), nodes, percent,
                            window_sets)
-    places = settled(docs.mapInArrow(_places, "doc_id long, line long, node long").join(merged, "node", "left")
-                     .select("doc_id", "line", F.coalesce("component", "node").alias("component")))
-    first = places.groupBy("component").agg(F.min(F.struct("doc_id", "line")).alias("kept"), F.count("*").alias("lines"))
-    return (places.join(first.where("lines > 1"), "component").where("struct(doc_id, line) <> kept")
-            .select("doc_id", "line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line")))
+    places = packed(docs.withColumn("row", F.monotonically_increasing_id())
+                    .mapInArrow(_places, "row long, doc_id long, line long, node long").join(merged, "node", "left")
+                    .select("row", "doc_id", "line", F.coalesce("component", "node").alias("component")))
+    first = places.groupBy("component").agg(F.min(F.struct("doc_id", "row", "line")).alias("kept"), F.count("*").alias("lines"))
+    return (places.join(first.where("lines > 1"), "component").where("row <> kept.row or line <> kept.line")
+            .select("doc_id", "line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"), "row"))
 
 
 def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` with the lines (``doc_id``, ``line``) left out of ``text``; other rows and columns stay as they are."""
-    gone = dropped.groupBy(dropped["doc_id"].alias("dropped_id")).agg(F.collect_set("line").alias("dropped_lines"))
+    """``docs`` with the lines (``row``, ``line``) left out of ``text``; other rows and columns stay as they are.
+
+    ``docs`` is the stored table that ``dropped`` was found in, read in the same way: its rows are numbered as they lie there.
+    """
+    gone = dropped.groupBy(F.col("row").alias("dropped_row")).agg(F.collect_set("line").alias("dropped_lines"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, at: ~F.array_contains("dropped_lines", at.cast("long"))), "\n")
-    return (docs.join(gone, docs["doc_id"] == gone["dropped_id"], "left")
-            .withColumn("text", F.when(F.col("dropped_lines").isNull(), docs["text"]).otherwise(kept))
-            .drop("dropped_id", "dropped_lines"))
+    return (docs.withColumn("numbered_row", F.monotonically_increasing_id())
+            .join(gone, F.col("numbered_row") == F.col("dropped_row"), "left")
+            .withColumn("text", F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(kept))
+            .drop("numbered_row", "dropped_row", "dropped_lines"))

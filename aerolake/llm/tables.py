@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aerolake.session import shared_dir
+from aerolake.session import shared_dir, work_dir
 
 
 def settled(table: DataFrame) -> DataFrame:
@@ -19,6 +19,13 @@ def settled(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def packed(table: DataFrame) -> DataFrame:
+    """Like ``settled``, for large tables that compress well."""
+    path = work_dir(table.sparkSession, "packed")
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def id_and_bytes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the whole text as UTF-8 bytes, null where the text is null."""
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"),

@@ -37,7 +37,7 @@ def test_first_line_of_every_component_stays(spark):
 def test_lines_of_60_bytes_with_another_middle_character_are_near_copies(spark):
     line = "the quick brown fox jumps over the lazy dog near 12 old barns"
     docs = corpus(spark, [line, line[:30] + "#" + line[31:], "something else that has nothing to do with foxes or barns"])
-    assert [tuple(x) for x in repeated_lines(docs).collect()] == [(1, 0, 0, 0)]
+    assert [tuple(x)[:4] for x in repeated_lines(docs).collect()] == [(1, 0, 0, 0)]
 
 
 def test_links_join_the_components_of_a_list():
@@ -59,5 +59,16 @@ def test_links_join_the_components_of_a_list():
 
 def test_odd_texts(spark):
     docs = corpus(spark, [*ODD, "one\n\n\none", None])
-    assert sorted(map(tuple, repeated_lines(docs).collect())) == [(8, 0, 5, 0), (8, 3, 5, 0)]
+    assert sorted(tuple(x)[:4] for x in repeated_lines(docs).collect()) == [(8, 0, 5, 0), (8, 3, 5, 0)]
     assert repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rows_that_share_a_number_are_told_apart(spark, tmp_path):
+    for at, number in enumerate(("null", "7")):
+        corpus(spark, ["same line", "same line\nand another", "same line"]).selectExpr(
+            f"cast({number} as long) doc_id", "text").write.parquet(str(tmp_path / number))
+        docs = spark.read.parquet(str(tmp_path / number))
+        dropped = repeated_lines(docs)
+        assert [tuple(x)[:4] for x in dropped.collect()] == [(None if at == 0 else 7, 0, None if at == 0 else 7, 0)] * 2
+        left = "\n".join(x.text for x in without_lines(docs, dropped).collect()).split("\n")
+        assert sorted(x for x in left if x) == ["and another", "same line"]
