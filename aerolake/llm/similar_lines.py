@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.set_links import merge_similar
-from aerolake.llm.tables import id_and_bytes, packed
+from aerolake.llm.tables import id_and_bytes, id_and_text, packed
 from aerolake.llm.words import STEP
 
 #: Bytes per window, bands, and hashes per band. Two lines of similarity 0.8 meet in a band with a chance of 0.9998.
@@ -150,19 +150,21 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["row", "doc_id", "line", "node"])
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80, row: str | None = None) -> DataFrame:
     """Lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier one.
 
     Returns ``doc_id``, ``line`` (its number from 0), and ``kept_doc_id`` and
     ``kept_line``, the first line by document and number of the component, and
     ``row``, which tells rows of ``docs`` apart if they share a ``doc_id`` or have
-    none (these come first).
+    none (these come first). It is the column that the argument ``row`` names, a
+    whole number of its own for every row, or else a number given here.
     Lines are compared with A-Z in lower case and white space runs as one
     space, on windows of 5 bytes with a Jaccard similarity of ``percent`` or
     more. Blank lines never repeat; null texts have no lines. An empty table
     gives an empty result; other columns are ignored.
     """
-    docs = id_and_bytes(docs)
+    number = F.monotonically_increasing_id() if row is None else docs[row].cast("long")
+    docs, numbered = id_and_bytes(docs), docs.select(number.alias("row"), *id_and_text(docs))
     alike = Window.partitionBy("signature")
     index = packed(docs.select("text").mapInArrow(_index, "signature long, node long")
                     .withColumns({"low": F.min("node").over(alike), "high": F.max("node").over(alike)})
@@ -173,22 +175,20 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                     .mapInArrow(_sizes, "node long, n long, tokens binary"))
     merged = merge_similar(index.join(nodes.select("node", "n"), "node").withColumn("own", F.lit(0)), nodes, percent,
                            window_sets)
-    places = packed(docs.withColumn("row", F.monotonically_increasing_id())
-                    .mapInArrow(_places, "row long, doc_id long, line long, node long").join(merged, "node", "left")
-                    .select("row", "doc_id", "line", F.coalesce("component", "node").alias("component")))
+    places = packed(numbered.mapInArrow(_places, "row long, doc_id long, line long, node long")
+                    .join(merged, "node", "left").select("row", "doc_id", "line", F.coalesce("component", "node").alias("component")))
     first = places.groupBy("component").agg(F.min(F.struct("doc_id", "row", "line")).alias("kept"), F.count("*").alias("lines"))
     return (places.join(first.where("lines > 1"), "component").where("row <> kept.row or line <> kept.line")
             .select("doc_id", "line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"), "row"))
 
 
-def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` with the lines (``row``, ``line``) left out of ``text``; other rows and columns stay as they are.
+def without_lines(docs: DataFrame, dropped: DataFrame, row: str | None = None) -> DataFrame:
+    """``docs`` without the ``dropped`` lines of ``text``; other rows and columns stay as they are.
 
-    ``docs`` is the stored table that ``dropped`` was found in, read in the same way: its rows are numbered as they lie there.
+    ``row`` is the column that told rows apart when the lines were found. Without it, ``doc_id`` must.
     """
-    gone = dropped.groupBy(F.col("row").alias("dropped_row")).agg(F.collect_set("line").alias("dropped_lines"))
+    gone = dropped.groupBy(F.col("row" if row else "doc_id").alias("dropped_row")).agg(F.collect_set("line").alias("dropped_lines"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, at: ~F.array_contains("dropped_lines", at.cast("long"))), "\n")
-    return (docs.withColumn("numbered_row", F.monotonically_increasing_id())
-            .join(gone, F.col("numbered_row") == F.col("dropped_row"), "left")
-            .withColumn("text", F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(kept))
-            .drop("numbered_row", "dropped_row", "dropped_lines"))
+    return (docs.join(gone, docs[row or "doc_id"] == gone["dropped_row"], "left")
+            .withColumn("text", F.when(F.col("dropped_lines").isNull(), docs["text"]).otherwise(kept))
+            .drop("dropped_row", "dropped_lines"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from aerolake.session import shared_dir, work_dir
 
@@ -26,10 +26,14 @@ def packed(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def id_and_bytes(docs: DataFrame) -> DataFrame:
+def id_and_text(docs: DataFrame) -> list[Column]:
     """``doc_id`` and the whole text as UTF-8 bytes, null where the text is null."""
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"),
-                       docs["text"].cast("string").cast("binary").alias("text"))
+    return [docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").cast("binary").alias("text")]
+
+
+def id_and_bytes(docs: DataFrame) -> DataFrame:
+    """``docs`` with nothing but the columns of ``id_and_text``."""
+    return docs.select(*id_and_text(docs))
 
 
 def lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:

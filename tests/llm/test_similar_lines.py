@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from aerolake.llm import set_links
 from aerolake.llm.similar_lines import repeated_lines, without_lines
@@ -63,12 +64,10 @@ def test_odd_texts(spark):
     assert repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_rows_that_share_a_number_are_told_apart(spark, tmp_path):
-    for at, number in enumerate(("null", "7")):
-        corpus(spark, ["same line", "same line\nand another", "same line"]).selectExpr(
-            f"cast({number} as long) doc_id", "text").write.parquet(str(tmp_path / number))
-        docs = spark.read.parquet(str(tmp_path / number))
-        dropped = repeated_lines(docs)
-        assert [tuple(x)[:4] for x in dropped.collect()] == [(None if at == 0 else 7, 0, None if at == 0 else 7, 0)] * 2
-        left = "\n".join(x.text for x in without_lines(docs, dropped).collect()).split("\n")
-        assert sorted(x for x in left if x) == ["and another", "same line"]
+def test_rows_that_share_a_number_are_told_apart(spark):
+    texts = corpus(spark, ["same line", "same line\nand another", "same line"])
+    for number in (None, 7):
+        docs = texts.select(F.lit(number).cast("long").alias("doc_id"), "text", F.col("doc_id").alias("place"))
+        assert [tuple(x)[:4] for x in repeated_lines(docs).collect()] == [(number, 0, number, 0)] * 2
+        left = without_lines(docs, repeated_lines(docs, row="place"), row="place").orderBy("place")
+        assert [x.text for x in left.collect()] == ["same line", "and another", ""]
