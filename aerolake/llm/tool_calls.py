@@ -12,6 +12,7 @@ conversation in one task.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -22,14 +23,18 @@ from aerolake.llm.tables import settled
 
 #: Rounds of depths after which the calls placed so far are stored as one table.
 MERGED = 20
-KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
+KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
+         "null": type(None)}
+#: Halves of surrogate pairs that stand alone, which JSON can state but UTF-8 can't.
+HALVES = re.compile("[\ud800-\udfff]")
 
 
 def canonical(text: str | None) -> str | None:
-    """JSON with sorted keys and no spare space; None if it isn't valid JSON."""
+    """JSON with sorted keys and no spare space; None if it isn't valid JSON or is nested too deeply to read."""
     try:
-        return json.dumps(json.loads(text or ""), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
-    except ValueError:
+        written = json.dumps(json.loads(text or ""), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+        return HALVES.sub(lambda x: f"\\u{ord(x[0]):04x}", written)
+    except (ValueError, RecursionError):
         return None
 
 
@@ -42,29 +47,59 @@ def used_results(value: object) -> list[str]:
 
 
 def argument_problem(text: str | None, schema: str | None) -> str | None:
-    """What is wrong with arguments under a JSON schema with ``properties`` and ``required``; None if nothing is."""
+    """What is wrong with arguments under a JSON schema; None if nothing is.
+
+    ``type`` (one or several), ``enum``, ``properties``, ``required``,
+    ``additionalProperties`` and ``items`` are checked at every depth, other
+    keywords aren't. Results of other calls fit anywhere.
+    """
     if schema is None:
         return "unknown tool"
     if canonical(text) is None or not isinstance(arguments := json.loads(text), dict):
         return "not a JSON object"
-    stated = json.loads(schema)
-    known = stated.get("properties", {})
-    for name in sorted(set(stated.get("required", [])) - set(arguments)):
-        return f"missing {name}"
-    for name, value in sorted(arguments.items()):
-        if name not in known:
-            return f"unexpected {name}"
-        kind = known[name].get("type")
-        if used_results(value) or kind not in KINDS:
-            continue
-        if not isinstance(value, KINDS[kind]) or isinstance(value, bool) and kind != "boolean":
-            return f"{name} is not {kind}"
+    if canonical(schema) is None or not isinstance(stated := json.loads(schema), dict):
+        return "unreadable schema"
+    try:
+        return _problem_of(arguments, {"properties": {}} | stated, "")
+    except RecursionError:
+        return "nested too deeply"
+
+
+def _problem_of(value: object, schema: object, name: str) -> str | None:
+    """The first problem of a value called ``name`` (empty for the arguments as a whole), its parts in order of their names."""
+    if not isinstance(schema, dict) or name and isinstance(value, dict) and set(value) == {"$result"}:
+        return None
+    kinds = schema.get("type", [])
+    kinds = [x for x in (kinds if isinstance(kinds, list) else [kinds]) if isinstance(x, str)]
+    fits = [isinstance(value, KINDS[x]) and (x == "boolean" or not isinstance(value, bool)) for x in kinds if x in KINDS]
+    if name and fits and not any(fits) and not used_results(value):
+        return f"{name} is not {' or '.join(kinds)}"
+    if isinstance(schema.get("enum"), list) and json.dumps(value, sort_keys=True) not in [json.dumps(x, sort_keys=True) for x in schema["enum"]]:
+        return f"{name or 'value'} is not among its values"
+    lead = f"{name}." if name else ""
+    if isinstance(value, dict):
+        required, known = schema.get("required", []), schema.get("properties")
+        for missing in sorted({x for x in required if isinstance(x, str)} - set(value) if isinstance(required, list) else ()):
+            return f"missing {lead}{missing}"
+        for part, inner in sorted(value.items()):
+            if isinstance(known, dict) and part not in known and schema.get("additionalProperties", False) is False:
+                return f"unexpected {lead}{part}"
+            if isinstance(known, dict) and (found := _problem_of(inner, known.get(part), lead + part)):
+                return found
+    if isinstance(value, list):
+        return next((found for at, inner in enumerate(value) if (found := _problem_of(inner, schema.get("items"), f"{name}[{at}]"))), None)
     return None
 
 
 @F.pandas_udf(ArrayType(StringType()))
 def _used(arguments: pd.Series) -> pd.Series:
-    return arguments.map(lambda x: sorted(set(used_results(json.loads(x)))) if canonical(x) else [])
+    def used(text: str) -> list[str]:
+        try:
+            return sorted({x for x in used_results(json.loads(text)) if not HALVES.search(x)}) if canonical(text) else []
+        except RecursionError:
+            return []
+
+    return arguments.map(used)
 
 
 @F.pandas_udf(StringType())
@@ -75,8 +110,8 @@ def _problem(arguments: pd.Series, schemas: pd.Series) -> pd.Series:
 @F.pandas_udf(StringType())
 def _formatted(names: pd.Series, ids: pd.Series, arguments: pd.Series, results: pd.Series) -> pd.Series:
     def one(name: str, call: str, text: str, result: str) -> str:
-        own = canonical(text)
-        return canonical(json.dumps({"id": call, "name": name, "arguments": json.loads(own) if own else text, "result": result}))
+        parts = [canonical(text) or json.dumps(text, ensure_ascii=False), *(json.dumps(x, ensure_ascii=False) for x in (call, name, result))]
+        return '{"arguments":%s,"id":%s,"name":%s,"result":%s}' % tuple(parts)
 
     return pd.Series([one(*x) for x in zip(names, ids, arguments, results, strict=True)], dtype=object)
 

@@ -15,6 +15,27 @@ def test_arguments_are_checked():
     assert canonical('{"b": 1, "a": [1.0, "é"]}') == '{"a":[1.0,"é"],"b":1}'
 
 
+def test_schemas_are_checked_to_full_depth():
+    schema = json.dumps({"properties": {
+        "a": {"type": ["string", "null"]}, "b": {"enum": ["x", 1]}, "free": {"type": "object"},
+        "c": {"type": "object", "required": ["d"], "properties": {"d": {"type": "array", "items": {"type": "integer"}}}}}})
+    cases = {'{"a":null,"b":1,"free":{"y":[{}]}}': None, '{"a":2}': "a is not string or null", '{"b":true}': "b is not among its values",
+             '{"c":{}}': "missing c.d", '{"c":{"d":[1,"2"]}}': "c.d[1] is not integer", '{"c":{"d":[],"e":1}}': "unexpected c.e",
+             '{"c":{"d":[{"$result":"c1"}]}}': None, '{"a":' + "[" * 100_000 + "]" * 100_000 + "}": "not a JSON object"}
+    assert {x: argument_problem(x, schema) for x in cases} == cases
+    assert [argument_problem("{}", x) for x in ("[]", "{", '{"required":3,"properties":[]}')] == ["unreadable schema"] * 2 + [None]
+
+
+def test_odd_json_reaches_the_result(spark):
+    # Invented arguments: half a surrogate pair, and lists too deep for one reader or another.
+    texts = ['{"q":"\\ud800"}', '{"q":' + "[" * 990 + "]" * 990 + "}", '{"q":' + "[" * 50_000 + "]" * 50_000 + "}"]
+    calls = spark.createDataFrame([(1, at, f"c{at}", "search", text, 9) for at, text in enumerate(texts)], CALLS)
+    found = linked_tool_calls(calls, spark.createDataFrame([], "conv_id long, call_id string, content string"),
+                              spark.createDataFrame([("search", SEARCH)], "name string, schema string")).orderBy("place").collect()
+    assert [x.place for x in found] == [1, 2, 3] and found[0].problem is None and found[1].problem and found[2].problem
+    assert json.loads(found[0].message)["arguments"] == {"q": "\ud800"}
+
+
 def test_calls_are_linked_and_ordered(spark):
     def use(*ids):
         return json.dumps({"q": [{"$result": x} for x in ids]})
