@@ -261,3 +261,22 @@ def reading_stretches(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     return stretches.groupBy(*reading, "stretch").agg(
         F.first("value").alias("value"), F.min("sequence_number").alias("first_version"), F.min("committed_at").alias("valid_from"),
         F.max(F.struct("number", "replaced_at"))["replaced_at"].alias("valid_to")).drop("stretch")
+
+
+def version_contents(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per version of each table and day that holds rows as of it: their number, and count and mean of the values.
+
+    Each load's rows are counted once. A load shows from its own version up to
+    the day's next one.
+    """
+    day = ["table_name", "partition_key"]
+    loads = rows.groupBy("table_name", "load_id", "measurement_date").agg(
+        F.count("*").alias("n_rows"), F.count("value").alias("n_value"), F.avg("value").alias("avg_value"))
+    last = snapshots.groupBy("table_name").agg(F.max("sequence_number").alias("last"))
+    following = F.lead("sequence_number").over(Window.partitionBy(*day).orderBy("sequence_number"))
+    shown = (day_snapshots(snapshots).withColumn("until", following - 1).join(last, "table_name")
+             .select(*day, "load_id", F.explode(F.sequence("sequence_number", F.coalesce("until", "last"))).alias("sequence_number"))
+             .withColumn("measurement_date", key_date("partition_key")))
+    return (shown.join(loads, ["table_name", "load_id", "measurement_date"])
+            .join(snapshots.select("table_name", "sequence_number", "operation"), ["table_name", "sequence_number"])
+            .select("table_name", "sequence_number", "operation", "measurement_date", "n_rows", "n_value", "avg_value"))

@@ -788,3 +788,40 @@ FROM firsts f JOIN follows l
  AND f.formula = l.formula AND f.timestamp_measured = l.timestamp_measured AND NOT l.repeated AND l.sequence_number >= f.sequence_number
 GROUP BY ALL
 """
+
+LOAD_AFTER_LAYOUT_CHANGE_SQL = f"""
+WITH {CLEAN_READINGS_CTE}, {content_cte('live')},
+batch AS (
+  SELECT 'air_quality.daily_' || network AS table_name, measurement_date, station_number, formula, timestamp_measured, value,
+         CAST(NULL AS VARCHAR) AS unit
+  FROM clean JOIN stations USING (station_number) WHERE measurement_date = DATE '2024-11-07')
+SELECT {CONTENT_COLS} FROM live
+WHERE measurement_date <> DATE '2024-11-07' OR table_name NOT IN (SELECT table_name FROM batch)
+UNION ALL SELECT {CONTENT_COLS} FROM batch
+"""
+
+COMPACTION_THEN_RELOAD_SQL = f"""
+WITH {CLEAN_READINGS_CTE},
+stats AS (
+  SELECT table_name, load_id, measurement_date, count(*) AS n_rows, count(value) AS n_value, avg(value) AS avg_value
+  FROM warehouse_rows GROUP BY ALL),
+tips AS (SELECT table_name, max(sequence_number) AS n, CAST(max(partition_key) AS DATE) AS d FROM snapshots GROUP BY ALL),
+shown AS (
+  SELECT v.table_name, v.sequence_number, v.operation, CAST(s.partition_key AS DATE) AS measurement_date,
+         arg_max(s.load_id, s.sequence_number) AS load_id
+  FROM snapshots v JOIN snapshots s ON s.table_name = v.table_name AND s.sequence_number <= v.sequence_number GROUP BY ALL),
+held AS (
+  SELECT table_name, sequence_number, operation, measurement_date, n_rows, n_value, avg_value
+  FROM shown JOIN stats USING (table_name, load_id, measurement_date)),
+reloaded AS (
+  SELECT 'air_quality.daily_' || network AS table_name, measurement_date, count(*) AS n_rows, count(value) AS n_value,
+         avg(value) AS avg_value
+  FROM clean JOIN stations USING (station_number) GROUP BY ALL)
+SELECT * FROM held
+UNION ALL
+SELECT table_name, n + added, CASE added WHEN 1 THEN 'replace' ELSE 'overwrite' END, measurement_date, n_rows, n_value, avg_value
+FROM held JOIN tips USING (table_name), (VALUES (1), (2)) a(added) WHERE sequence_number = n AND (added = 1 OR measurement_date <> d)
+UNION ALL
+SELECT table_name, n + 2, 'overwrite', measurement_date, n_rows, n_value, avg_value
+FROM reloaded JOIN tips USING (table_name) WHERE measurement_date = d
+"""

@@ -1,4 +1,4 @@
-"""The scheduled warehouse load: find the days whose landing data changed, and reload only those."""
+"""Loads into the live warehouse: of the days whose landing data changed, and after its tables were rewritten."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.time import day_key, local_date
-from aerolake.operators import readings
-from aerolake.plans.warehouse import TABLE_PREFIX, copy_warehouse
+from aerolake.operators import readings, versions
+from aerolake.plans.warehouse import TABLE_PREFIX, change_layout, compact, copy_warehouse, load_batch, load_days
 from aerolake.session import settled
 from aerolake.sources.tables import Tables
 from aerolake.sources.warehouse import Warehouse
@@ -78,3 +78,22 @@ def load_changed_days(spark: SparkSession, root: str) -> DataFrame:
     wh = copy_warehouse(spark, root, "load_changed_days")
     loads = load_stale_days(wh, t.landed_records, t.stations, str(uuid.uuid4()))
     return loads.select("table_name", F.col("partition_key").cast("date").alias("measurement_date"), "operation", "added_records")
+
+
+def load_after_layout_change(spark: SparkSession, root: str, day: str = "2024-11-07") -> DataFrame:
+    """Store the live tables by formula and day, load one day into them, and return their current content."""
+    t = Tables(spark, root)
+    wh = copy_warehouse(spark, root, "load_after_layout_change")
+    change_layout(wh, "by_formula", str(uuid.uuid4()))
+    load_days(wh, load_batch(t.landed_records, t.stations, day, day), str(uuid.uuid4()), day, day)
+    return wh.content().select(*versions.CONTENT_COLUMNS)
+
+
+def compaction_then_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Compact every table, reload its latest day, and show what each version holds, before and after."""
+    t = Tables(spark, root)
+    wh = copy_warehouse(spark, root, "compaction_then_reload")
+    latest = t.snapshots.groupBy("table_name").agg(F.max("partition_key").alias("partition_key"))
+    compact(wh, str(uuid.uuid4()))
+    wh.commit_days(readings_of_days(t.landed_records, t.stations, latest), str(uuid.uuid4()), clear=latest, operation="overwrite")
+    return versions.version_contents(wh.rows(), wh.snapshots())

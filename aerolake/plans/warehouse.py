@@ -184,15 +184,21 @@ def partition_relayout(spark: SparkSession, root: str, columns: tuple[str, ...]
     return copy
 
 
-def compact(wh: Warehouse, run_id: str) -> DataFrame:
-    """Rewrite every table's current content as one new load, logged as one table-wide snapshot."""
+def compact(wh: Warehouse, run_id: str, layout: str = "compacted") -> DataFrame:
+    """Rewrite every table's current content as one new load in another layout, logged as one table-wide snapshot."""
     token = uuid.uuid4().hex[:16]
-    wh.append_rows(wh.content().withColumn("load_id", fresh_load_id(token, F.lit("compact"))), by_day=False)
+    wh.append_rows(wh.content().withColumn("load_id", fresh_load_id(token, F.lit("compact"))), layout)
     tables = (wh.written_loads(token).groupBy("table_name", "load_id").agg(F.sum("added_records").alias("added_records"))
               .withColumn("partition_key", F.lit(None).cast("string")))
     return wh.log_loads(tables, token, run_id, operation="replace")
 
 
+def change_layout(wh: Warehouse, layout: str, run_id: str) -> None:
+    """Rewrite the current content in ``layout`` and store all later loads in it. Earlier versions stay where they are."""
+    compact(wh, run_id, layout)
+    wh.layout = layout
+
+
 def compact_current_rows(spark: SparkSession, root: str) -> DataFrame:
     """Compact each table's current content into one new version, then read it back."""
     wh = copy_warehouse(spark, root, "compact_current_rows")

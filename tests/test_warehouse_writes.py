@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake.operators import versions
-from aerolake.plans.warehouse import compact, expire
+from aerolake.plans.warehouse import average_table, compact, expire, refresh_averages, rollback
 from aerolake.sources.tables import Tables
 from aerolake.sources.warehouse import SchemaConflict, Warehouse
 
@@ -60,8 +60,32 @@ def test_history_and_counts_hold_after_a_compaction_and_a_reload(spark, tmp_path
     before = multiset(wh.content())
     compact(wh, "compaction")
     assert multiset(wh.content()) == before
+    assert len(list((tmp_path / "wh" / "compacted").rglob("*.parquet"))) == 1   # both days in one file
     load(1, 7)
     found = versions.history(wh.snapshots()).orderBy("sequence_number").collect()
     assert [(x.days_in_table, x.rows_in_table) for x in found] == [(1, 3), (2, 5), (2, 5), (2, 4)]
     assert wh.content().count() == 4
     assert all(x.matches for x in versions.row_count_check(wh.rows(), wh.snapshots()).collect())
+
+
+def test_averages_of_an_emptied_day_go(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    averages = average_table(spark, str(tmp_path / "averages"))
+    days = [("a", DAY, 1, "NO2", NOON, 1.5), ("a", DAY + dt.timedelta(1), 1, "NO2", NOON, 2.5)]
+    wh.commit_days(spark.createDataFrame(days, f"{ROW}, value double"), "run")
+    refresh_averages(averages, wh.rows(), wh.snapshots())
+    assert averages.read().count() == 2
+    emptied = spark.createDataFrame([("a", DAY.isoformat())], "table_name string, partition_key string")
+    wh.commit_days(wh.content().where("false").drop("load_id"), "run", clear=emptied)
+    refresh_averages(averages, wh.rows(), wh.snapshots())
+    assert [x.avg_value for x in averages.read().collect()] == [2.5]
+
+
+def test_rollback_leaves_days_with_the_same_content_alone(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for value in (1.5, 1.5, 2.5):
+        days = [("a", DAY, 1, "NO2", NOON, 1.5), ("a", DAY + dt.timedelta(1), 1, "NO2", NOON, value)]
+        wh.commit_days(spark.createDataFrame(days, f"{ROW}, value double"), "run")
+    before = multiset(wh.content(target := spark.createDataFrame([("a", 2)], "table_name string, upto_seq long")))
+    assert [x.partition_key for x in rollback(wh, target, "back").collect()] == ["2025-01-02"]
+    assert multiset(wh.content()) == before
