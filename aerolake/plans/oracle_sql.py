@@ -64,6 +64,32 @@ SELECT measurement_date, station_number, formula, n_hours,
 FROM c
 """
 
+ESTIMATE_MISSING_DAYS_SQL = f"""
+WITH {CLEAN_READINGS_CTE},
+means AS (
+  SELECT measurement_date, station_number, formula, avg(value) AS mean
+  FROM clean WHERE value IS NOT NULL GROUP BY ALL),
+days AS (
+  SELECT CAST(unnest(generate_series(DATE '2024-10-20', DATE '2025-04-19', INTERVAL 1 DAY)) AS DATE) AS measurement_date),
+expected AS (
+  SELECT DISTINCT measurement_date, station_number, formula
+  FROM (SELECT *, unnest(components) AS formula FROM stations) s
+  JOIN days ON measurement_date >= opened_on AND (closed_on IS NULL OR measurement_date <= closed_on)
+  WHERE formula IS NOT NULL),
+gaps AS (SELECT * FROM expected ANTI JOIN means USING (measurement_date, station_number, formula)),
+distances AS (
+  SELECT a.station_number, b.station_number AS neighbour,
+         6371 * 2 * asin(sqrt(pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+           + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))) AS km
+  FROM stations a JOIN stations b ON a.station_number <> b.station_number)
+SELECT g.measurement_date, g.station_number, g.formula, count(m.mean) AS n_neighbours,
+       sum(m.mean / pow(greatest(km, 0.1), 2)) / sum(CASE WHEN m.mean IS NOT NULL THEN 1 / pow(greatest(km, 0.1), 2) END) AS est_value
+FROM gaps g
+LEFT JOIN distances d ON d.station_number = g.station_number AND km <= 25
+LEFT JOIN means m ON m.station_number = neighbour AND m.measurement_date = g.measurement_date AND m.formula = g.formula
+GROUP BY ALL
+"""
+
 INCOMPLETE_STATION_DAYS_SQL = f"""
 WITH {CLEAN_READINGS_CTE},
 measured AS (

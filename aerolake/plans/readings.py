@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.text import formula_code, strip_blanks
 from aerolake.functions.time import (DAY_KEY_FORMAT, LOCAL_ZONE, as_date, day_hours, day_start, local_bounds,
                                      utc_hour)
-from aerolake.operators import averages, readings
+from aerolake.operators import averages, neighbours, readings
 from aerolake.session import work_dir
 from aerolake.sources.sinks import read_days, write_days
 from aerolake.sources.tables import Tables
@@ -104,6 +104,12 @@ def peak_eight_hour_mean(spark: SparkSession, root: str, formulas: tuple[str, ..
     return averages.daily_peaks(averages.running_means(hourly))
 
 
+def estimate_missing_days(spark: SparkSession, root: str, first: str = "2024-10-20", last: str = "2025-04-19") -> DataFrame:
+    """Daily means that stations in service did not deliver, estimated from the stations within 25 km."""
+    t = Tables(spark, root)
+    return neighbours.estimated_gaps(compute_daily_average(t.landed_records), t.stations, as_date(first), as_date(last))
+
+
 def enrich(clean: DataFrame, stations: DataFrame) -> DataFrame:
     """Attach registry attributes to every reading; unregistered stations keep null attributes."""
     attrs = stations.select("station_number", "station_code",
