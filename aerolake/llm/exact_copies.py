@@ -84,13 +84,13 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``) the row that stays in its place.
 
     Texts are equal when they differ only in ASCII white space; a null text
-    counts as empty. Of equal texts the one with the most characters stays,
+    counts as empty, and bytes that aren't UTF-8 as U+FFFD. Of equal texts the one with the most characters stays,
     then the smallest ``doc_id`` (null last). Returns ``doc_id``, ``keep_id``,
     ``group_size``, ``kept`` and ``text_sha256`` of the text without white
     space. Repeated rows of one ``doc_id`` are all marked alike. An empty table
     gives an empty result; other columns are ignored.
     """
-    text = F.coalesce(docs["text"].cast("string"), F.lit(""))
+    text = F.coalesce(F.make_valid_utf8(docs["text"].cast("string")), F.lit(""))
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text.alias("text"))
     owners = (rows.select("doc_id", F.length("text").alias("chars"), F.col("text").cast("binary").alias("text"))
               .mapInArrow(_own_copies, "length long, hash long, text binary, chars long, doc_id long, rows long")

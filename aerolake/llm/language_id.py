@@ -6,10 +6,11 @@ longest known context gives it; where the byte is new to a context, the escape
 probability is paid and the next shorter context is asked, down to an even
 choice of all bytes. The language in which a text is shortest wins.
 
-Statistics are frozen after training, so the trees of all languages are laid
-out as one automaton: a state per context, and for each state and byte the next
-state and the code length per language. Texts are cut into stretches that
-advance side by side in numpy.
+Statistics are frozen after training, so each language's tree is laid out as an
+automaton: a state per context that the language has, and for each state and
+byte the next state and the code length. So the model grows in proportion to
+what its languages were taught. Texts are cut into stretches that advance side
+by side in numpy.
 """
 
 from __future__ import annotations
@@ -35,17 +36,16 @@ UNKNOWN = "und"
 
 
 @dataclass
-class ContextAutomaton:
-    """Frozen context trees of all languages."""
+class ContextTree:
+    """One language's frozen context tree."""
 
-    languages: list[str]
     symbols: bytes
     width: int
     following: np.ndarray
     costs: np.ndarray
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """Bits of each text in each language."""
+        """Bits of each text."""
         end = self.width - 1
         stream = np.concatenate([np.frombuffer(x.lower().translate(self.symbols) + bytes([end]), np.uint8)
                                  for x in texts])
@@ -61,15 +61,27 @@ class ContextAutomaton:
             state = self.following[place]
         places = np.ascontiguousarray(places.T).ravel()[:len(stream)]
         starts = np.cumsum([0, *(len(x) + 1 for x in texts[:-1])])
-        return np.stack([np.add.reduceat(cost[places], starts, dtype=np.float64) for cost in self.costs], axis=1)
+        return np.add.reduceat(self.costs[places], starts, dtype=np.float64)
+
+
+@dataclass
+class LanguageTrees:
+    """The context trees of all languages."""
+
+    languages: list[str]
+    trees: list[ContextTree]
+
+    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
+        """Bits of each text in each language."""
+        return np.stack([tree.code_lengths(texts) for tree in self.trees], axis=1)
 
 
-def train_language_trees(labelled: DataFrame, texts_per_language: int = 400) -> ContextAutomaton:
+def train_language_trees(labelled: DataFrame, texts_per_language: int = 400) -> LanguageTrees:
     """Context trees from ``labelled`` (``doc_id``, ``text``, ``lang``).
 
     Per language, at most ``texts_per_language`` whole texts are learned, those
     with the smallest hash of their id. Rows without text or language are left
-    out. Without any rows the automaton knows no language.
+    out. Without any rows no language is known.
     """
     rank = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = labelled.where("lang is not null and text is not null")
@@ -78,7 +90,9 @@ def train_language_trees(labelled: DataFrame, texts_per_language: int = 400) ->
     texts = labelled.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", F.col("text").cast("binary").alias("text"))
     grams = (texts.mapInArrow(_count_grams, "lang string, size int, gram long, n long")
              .groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")).toPandas())
-    return build_automaton(grams)
+    grams["everywhere"] = grams.groupby(["size", "gram"])["n"].transform("sum")
+    own = dict(list(grams.groupby("lang")))
+    return LanguageTrees(sorted(own), [build_tree(own[lang]) for lang in sorted(own)])
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,43 +115,43 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                          pa.array(counts)], ["lang", "size", "gram", "n"])
 
 
-def build_automaton(grams: pd.DataFrame) -> ContextAutomaton:
-    """States and costs from the counts (``lang``, ``size``, ``gram``, ``n``) of byte runs."""
-    languages = sorted(grams["lang"].unique())
+def build_tree(grams: pd.DataFrame) -> ContextTree:
+    """A language's states and costs from the counts (``size``, ``gram``, ``n``) of its byte runs.
+
+    A run becomes a state if all languages together have it often enough (``everywhere``).
+    """
     seen = np.sort(grams.loc[grams["size"] == 1, "gram"].unique())
     width = len(seen) + 2  # the bytes seen, all other bytes alike, and the end of a text
     symbol = np.full(256, width - 2, np.uint8)
     symbol[seen] = np.arange(len(seen))
-    totals = grams.groupby(["size", "gram"], as_index=False)["n"].sum()
-    levels = [np.zeros(1, np.int64)] + [np.sort(totals.loc[(totals["size"] == size) & (totals["n"] >= LEAST), "gram"])
-                                        for size in range(1, ORDER + 1)]
+    usual = grams[grams["everywhere"] >= LEAST]
+    levels = [np.zeros(1, np.int64)] + [np.sort(usual.loc[usual["size"] == size, "gram"]) for size in range(1, ORDER + 1)]
     first = np.cumsum([0, *map(len, levels)])
     following = np.zeros((first[-1], width), np.int32)
-    costs = np.full((len(languages), first[-1], width), 8, np.float32)
+    costs = np.full((first[-1], width), 8, np.float32)
     for size, contexts in enumerate(levels):
         own = slice(first[size], first[size + 1])
         if size:
             parents = first[size - 1] + np.searchsorted(levels[size - 1], contexts & ((1 << 8 * (size - 1)) - 1))
-            following[own], costs[:, own] = following[parents], costs[:, parents]
+            following[own], costs[own] = following[parents], costs[parents]
         if size < ORDER and len(levels[size + 1]):
             longer = levels[size + 1]
             following[first[size] + np.searchsorted(contexts, longer >> 8), symbol[longer & 255]] = (
                 first[size + 1] + np.arange(len(longer)))
-        for lang, cost in zip(languages, costs, strict=True):
-            next_bytes = grams[(grams["lang"] == lang) & (grams["size"] == size + 1)]
-            before = next_bytes["gram"].to_numpy() >> 8
-            at = np.minimum(np.searchsorted(contexts, before), max(0, len(contexts) - 1))
-            known = contexts[at] == before if len(contexts) else np.zeros(len(at), bool)
-            at, counts, after = at[known], next_bytes["n"].to_numpy()[known], symbol[next_bytes["gram"].to_numpy()[known] & 255]
-            total, distinct = np.bincount(at, counts, len(contexts)), np.bincount(at, minlength=len(contexts))
-            met = np.flatnonzero(total)
-            cost[first[size] + met] += np.log2((total + distinct)[met] / distinct[met])[:, None]
-            cost[first[size] + at, after] = np.log2((total + distinct)[at] / counts)
-    following[:, -1], costs[:, :, -1] = 0, 0
-    return ContextAutomaton(languages, symbol.tobytes(), width, following.ravel(), costs.reshape(len(languages), following.size))
-
-
-def identify_languages(docs: DataFrame, trees: ContextAutomaton) -> DataFrame:
+        next_bytes = grams[grams["size"] == size + 1]
+        before = next_bytes["gram"].to_numpy() >> 8
+        at = np.minimum(np.searchsorted(contexts, before), max(0, len(contexts) - 1))
+        known = contexts[at] == before if len(contexts) else np.zeros(len(at), bool)
+        at, counts, after = at[known], next_bytes["n"].to_numpy()[known], symbol[next_bytes["gram"].to_numpy()[known] & 255]
+        total, distinct = np.bincount(at, counts, len(contexts)), np.bincount(at, minlength=len(contexts))
+        met = np.flatnonzero(total)
+        costs[first[size] + met] += np.log2((total + distinct)[met] / distinct[met])[:, None]
+        costs[first[size] + at, after] = np.log2((total + distinct)[at] / counts)
+    following[:, -1], costs[:, -1] = 0, 0
+    return ContextTree(symbol.tobytes(), width, following.ravel(), costs.ravel())
+
+
+def identify_languages(docs: DataFrame, trees: LanguageTrees) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for every row of ``docs`` (``doc_id``, ``text``).
 
     The score is the posterior probability of the predicted language, all
@@ -165,7 +179,7 @@ def identify_languages(docs: DataFrame, trees: ContextAutomaton) -> DataFrame:
     return id_and_bytes(docs).mapInArrow(identify, "doc_id long, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, trees: ContextAutomaton) -> DataFrame:
+def in_known_language(docs: DataFrame, trees: LanguageTrees) -> DataFrame:
     """The rows of ``docs`` (``text`` and any others) whose text has a letter and is in a learned language.
 
     It is in none if all of them need as many bits as an even choice of bytes,
@@ -190,7 +204,7 @@ def in_known_language(docs: DataFrame, trees: ContextAutomaton) -> DataFrame:
 
 
 def _with_letters(texts: list[bytes | None]) -> list[int]:
-    return [i for i, x in enumerate(texts) if x and any(map(str.isalpha, x.decode()))]
+    return [i for i, x in enumerate(texts) if x and any(map(str.isalpha, x.decode(errors="replace")))]
 
 
 def _parts(rows: list[int], texts: list[bytes]) -> Iterator[list[int]]:

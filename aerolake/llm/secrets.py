@@ -67,8 +67,8 @@ def samples_from_patterns(docs: DataFrame, most: int = 20_000) -> DataFrame:
 
 
 def _pairs(value: str) -> Column:
-    """Adjacent characters of a string, digits and letters as they are."""
-    return F.expr(f"transform(sequence(1, greatest(1, length({value}) - 1)), i -> substring({value}, i, 2))")
+    """Adjacent characters of a string: the pairs from its first character on, then those from its second."""
+    return F.concat(*(F.regexp_extract_all(F.substring(value, start, 2**31 - 1), F.lit("(?s).."), F.lit(0)) for start in (1, 2)))
 
 
 def train_markov_models(samples: DataFrame) -> DataFrame:
@@ -107,10 +107,10 @@ def secret_spans(docs: DataFrame, models: DataFrame, threshold: float = 0.5) ->
     found = found.select("doc_id", F.array_sort(F.concat(*KNOWN)).alias("known"), F.col("random"))
     free = F.expr("filter(random, x -> not exists(known, y -> x.start < y.end and y.start < x.end))")
     found = settled(found.select("doc_id", "known", free.alias("random")).withColumn("row_id", F.monotonically_increasing_id()))
-    pairs = found.select("row_id", F.explode("random").alias("span")).select(
-        "row_id", "span", F.explode(_pairs("span.value")).alias("pair"))
-    judged = (pairs.join(F.broadcast(models), "pair", "left").groupBy("row_id", "span")
-              .agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("mean")).where(F.col("mean") > threshold)
-              .groupBy("row_id").agg(F.array_sort(F.collect_list("span")).alias("judged")))
+    spans = found.select("row_id", F.explode("random").alias("span")).select("row_id", "span.start", "span")
+    pairs = spans.select("row_id", "start", F.explode(_pairs("span.value")).alias("pair"))
+    random = (pairs.join(F.broadcast(models), "pair", "left").groupBy("row_id", "start")
+              .agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("mean")).where(F.col("mean") > threshold))
+    judged = (spans.join(random, ["row_id", "start"], "left_semi").groupBy("row_id").agg(F.array_sort(F.collect_list("span")).alias("judged")))
     return found.drop("random").join(judged, "row_id", "left").select(
         "doc_id", "known", F.coalesce("judged", F.array().cast(SPANS)).alias("judged"))

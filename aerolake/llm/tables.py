@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from aerolake.session import shared_dir, work_dir
 
@@ -27,8 +28,12 @@ def packed(table: DataFrame) -> DataFrame:
 
 
 def id_and_text(docs: DataFrame) -> list[Column]:
-    """``doc_id`` and the whole text as UTF-8 bytes, null where the text is null."""
-    return [docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").cast("binary").alias("text")]
+    """``doc_id`` and the whole text as UTF-8 bytes, null where the text is null.
+
+    Bytes that aren't UTF-8 become U+FFFD.
+    """
+    return [docs["doc_id"].cast("long").alias("doc_id"),
+            F.make_valid_utf8(docs["text"].cast("string")).cast("binary").alias("text")]
 
 
 def id_and_bytes(docs: DataFrame) -> DataFrame:

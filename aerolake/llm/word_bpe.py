@@ -4,10 +4,13 @@ Text is cut at white space, and each distinct piece is encoded once per task.
 The symbols of all new pieces lie in one flat array. A round looks up the rank
 of every adjacent pair by binary search in the sorted pair keys, and merges the
 lowest-ranked pair of each word everywhere at once, until no pair has a rank.
+Words that are not done after many rounds are very long. In their further rounds
+only the pairs beside a merge are looked up.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 from collections.abc import Iterator
@@ -23,6 +26,8 @@ from aerolake.llm.tables import id_and_bytes, lists
 #: Text bytes encoded together, and pieces remembered between such batches.
 BATCH_BYTES = 4_000_000
 KNOWN_PIECES = 300_000
+#: Rounds over all symbols, before the rest are linked.
+ROUNDS = 60
 
 
 class WordBpe:
@@ -39,7 +44,7 @@ class WordBpe:
         merges = [x.split(" ") if isinstance(x, str) else x for x in stated["model"]["merges"]]
         keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in merges], np.int64)
         self.ranks = np.argsort(keys, kind="stable")
-        self.keys = keys[self.ranks]
+        self.keys, self.ranked_keys = keys[self.ranks], keys
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.known: dict[bytes, bytes] = {}
@@ -83,7 +88,9 @@ class WordBpe:
     def _merge_rounds(self, symbols: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Final symbols and the word of each. Words that can't merge further leave the working array."""
         none, done = len(self.merged), []
-        while len(symbols):
+        for _ in range(ROUNDS):
+            if not len(symbols):
+                break
             keys = symbols[:-1] * self.size + symbols[1:]
             at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
             found = (self.keys[at] == keys) & (owner[1:] == owner[:-1])
@@ -100,12 +107,53 @@ class WordBpe:
             symbols = np.where(chosen, self.merged[np.minimum(lowest, none - 1)], symbols)
             left = ~over & ~np.r_[False, chosen[:-1]]
             symbols, owner = symbols[left], owner[left]
+        if len(symbols):
+            done.append(self._linked_rounds(symbols, owner))
         if not done:
             return symbols, owner
         symbols, owner = (np.concatenate(x) for x in zip(*done, strict=True))
         order = np.argsort(owner, kind="stable")
         return symbols[order], owner[order]
 
+    def _linked_rounds(self, symbols: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_merge_rounds``, with symbols linked to their neighbours and the places of each rank's pairs kept."""
+        symbols, places = symbols.copy(), np.arange(len(symbols))
+        joined = owner[1:] == owner[:-1]
+        after, before = np.r_[np.where(joined, places[1:], -1), -1], np.r_[-1, np.where(joined, places[:-1], -1)]
+        there = np.ones(len(symbols), bool)
+        waiting: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def note(places: np.ndarray) -> None:
+            places = places[after[places] >= 0]
+            keys = symbols[places] * self.size + symbols[after[places]]
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            known = self.keys[at] == keys
+            found, places = self.ranks[at[known]], places[known]
+            order = np.argsort(found, kind="stable")
+            different, starts = np.unique(found[order], return_index=True)
+            for rank, own in zip(different.tolist(), np.split(places[order], starts[1:]), strict=False):
+                if rank not in waiting:
+                    heapq.heappush(ranks, rank)
+                waiting.setdefault(rank, []).append(own)
+
+        note(places)
+        while ranks:
+            rank = heapq.heappop(ranks)
+            places = np.unique(np.concatenate(waiting.pop(rank)))
+            places = places[there[places] & (after[places] >= 0)]
+            places = places[symbols[places] * self.size + symbols[after[places]] == self.ranked_keys[rank]]
+            # As above: of pairs that overlap, every other one from the left.
+            turn = np.arange(len(places))
+            begun = np.r_[True, after[places[:-1]] != places[1:]][:len(places)]
+            places = places[(turn - np.maximum.accumulate(np.where(begun, turn, 0))) % 2 == 0]
+            gone = after[places]
+            symbols[places], there[gone], after[places] = self.merged[rank], False, after[gone]
+            linked = places[after[places] >= 0]
+            before[after[linked]] = linked
+            note(np.unique(np.r_[places, before[places][before[places] >= 0]]))
+        return symbols[there], owner[there]
+
 
 def encoded_texts(docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id`` and token ``ids`` (array) of every row's whole text.

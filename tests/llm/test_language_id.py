@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from aerolake.llm.language_id import LEAST, ORDER, identify_languages, train_language_trees
+from aerolake.llm.exact_copies import exact_copies
+from aerolake.llm.language_id import LEAST, ORDER, identify_languages, in_known_language, train_language_trees
 from tests.conftest import data_dir
 from tests.llm.texts import ODD, SCHEMA, corpus
 
@@ -53,6 +54,26 @@ def test_code_lengths_equal_a_walk_through_the_trees(spark):
         assert bits == pytest.approx([code_length(text, learned[x], everything) for x in trees.languages], rel=1e-4)
 
 
+def test_bytes_that_are_no_text(spark):
+    docs = corpus(spark, ["abc def", "abc def", "x"]).withColumn(
+        "text", F.when(F.col("doc_id") == 1, F.expr("cast(X'616263FF20' as string)")).otherwise(F.col("text")))
+    trees = train_language_trees(docs.where("doc_id <> 1"))
+    assert {x.doc_id: x.lang_pred for x in identify_languages(docs, trees).collect()} == {0: "en", 1: "en", 2: "en"}
+    assert in_known_language(docs, trees).count() >= 1
+    assert {(x.doc_id, x.keep_id) for x in exact_copies(docs).collect()} == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_model_size_follows_what_each_language_was_taught(spark):
+    rng = random.Random(5)
+    def size(count):
+        """All costs of ``count`` invented languages, each with letters of its own."""
+        letters = ["".join(chr(0x4E00 + 64 * lang + at) for at in range(10)) for lang in range(count)]
+        rows = [(3 * lang + i, " ".join("".join(rng.choices(own, k=5)) for _ in range(60)), str(lang), "", 0)
+                for lang, own in enumerate(letters) for i in range(3)]
+        return sum(x.costs.size for x in train_language_trees(spark.createDataFrame(rows, SCHEMA)).trees)
+    assert size(8) < 5 * size(2)
+
+
 def test_held_out_documents_are_recognised(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     trees = train_language_trees(docs.where("doc_id % 3 > 0"), texts_per_language=60)

@@ -1,6 +1,7 @@
 import random
 import re
 import string
+import time
 
 from aerolake.llm.secrets import samples_from_patterns, secret_spans, train_markov_models
 from tests.llm.texts import ODD, SCHEMA, corpus, words
@@ -37,6 +38,19 @@ def test_known_forms_equal_a_plain_search(spark):
         assert not any(x.start < y.end and y.start < x.end for x in row.known for y in row.judged)
 
 
+def test_very_long_strings(spark):
+    # An invented embedded file: one string of a million characters, beside a short random one.
+    rng = random.Random(6)
+    long, short = ("".join(rng.choices(string.ascii_letters + string.digits, k=size)) + "7" for size in (1_000_000, 40))
+    samples = [("".join(rng.choices(string.ascii_letters + string.digits, k=30)), True) for _ in range(300)]
+    samples += [("report_of_the_daily_table_2024", False)] * 50
+    models = train_markov_models(spark.createDataFrame(samples, "value string, secret boolean"))
+    start = time.monotonic()
+    found, = secret_spans(corpus(spark, [f"see {long} and {short}"]), models).collect()
+    assert [(x.start, x.end) for x in found.judged] == [(4, 1_000_005), (1_000_010, 1_000_051)]
+    assert time.monotonic() - start < 60
+
+
 def test_random_strings_are_told_from_identifiers(spark):
     rng = random.Random(2)
     letters = string.ascii_letters + string.digits

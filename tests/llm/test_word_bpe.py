@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import pytest
 from tokenizers import Tokenizer
@@ -32,6 +33,17 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(definition):
         assert one == other, repr(text)
 
 
+def test_very_long_words_take_few_seconds(definition):
+    library, own, rng = Tokenizer.from_str(definition), WordBpe(definition), random.Random(4)
+    texts = ["".join(rng.choices(letters, k=size)) for letters, size in
+             [("etaoinshrdlu", 160_000), ("ab", 30_001), ("a", 9_999), ("aaé=", 20_000)]]
+    start = time.process_time()
+    found = own.encode([x.encode() for x in texts])
+    assert time.process_time() - start < 15
+    for text, ids in zip(texts, found, strict=True):
+        assert memoryview(ids).cast("I").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_whole_table(spark, definition):
     library = Tokenizer.from_str(definition)
     texts = [*ODD, "Hello, world"]
