@@ -2,15 +2,18 @@
 
 A text is the sequence of its words, each followed by a space, and one end
 sign. Every bit of every byte is predicted from several contexts: none, the last
-one to four bytes of the word, and all of the word so far. A context, hashed
-into a table of fixed size, holds how often a 0 and a 1 followed in training.
+one to four bytes, and all of the word so far. For a word's first byte, these
+reach back across the space into the word before, so a score depends on the
+order of the words. A context, hashed into a table of fixed size, holds how
+often a 0 and a 1 followed in training.
 The predictions are combined in the logistic domain by weights that are chosen
 by how far the known contexts reach, learned online over the training words, and
 the result is refined by how often such predictions came true.
 
-A word's bits depend on the word alone, so they are computed once per distinct
-word of the corpus, and documents look up their words: common ones in a table
-of bounded size that every task has, all others by a join.
+So a text's bits are those of its parts: of each word after its first byte, and
+of each joint, a first byte after the end of the word before. They are computed
+once per distinct part of the corpus, and documents look up their parts: common
+ones in a table of bounded size that every task has, all others by a join.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -29,11 +32,11 @@ from pyspark.sql import functions as F
 from aerolake.llm.tables import lists, settled
 from aerolake.llm.words import STEP, spaced_words
 
-#: Contexts: the last 0 to 4 bytes of the word, and the whole word so far.
-CONTEXTS = 6
-#: Binary logarithm of the table size per context, and pieces the tables are summed in.
-SLOT_BITS, PIECES = 20, 24
-#: Common words that each task knows without a join.
+#: Contexts: the last 0 to 4 bytes, and the whole word so far or, in a joint, the last ``TAIL`` bytes of the word before.
+CONTEXTS, TAIL = 6, 4
+#: Binary logarithm of the table size per context, pieces the tables are summed in, and tasks summed up together first.
+SLOT_BITS, PIECES, TEAM = 20, 384, 64
+#: Common parts that each task knows without a join.
 COMMON = 200_000
 END = b"\n"
 STEPS = 8
@@ -49,16 +52,16 @@ class Mixer:
     weights: np.ndarray
     refined: np.ndarray
 
-    def bits(self, words: list[bytes]) -> np.ndarray:
-        """Code length of each word in bits."""
-        data, owner, keys = context_keys(words)
+    def bits(self, parts: list[bytes]) -> np.ndarray:
+        """Code length of each part in bits."""
+        data, owner, keys = context_keys(parts)
         total = np.zeros(len(data))
         for node, bit in bit_path(data):
             inputs, gate = self.inputs(slots(keys, node))
             mixed = squash((inputs * self.weights.T.astype(np.float32)[:, gate]).sum(axis=0))
             chance = (mixed + self.refined[gate, level(mixed)]) / 2
             total -= np.log2(np.where(bit, chance, 1 - chance))
-        return np.bincount(owner, total, len(words))
+        return np.bincount(owner, total, len(parts))
 
     def inputs(self, places: np.ndarray, bit: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Stretched predictions and the gate. With ``bit``, the occurrence at hand is left out of the counts."""
@@ -81,12 +84,21 @@ def level(chance: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(np.log(chance / (1 - chance)) * 1.5) + LEVELS // 2, 0, LEVELS - 1).astype(np.int64)
 
 
-def context_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes of the words with a space after each, the word of each byte, and its hashed contexts."""
-    words = [x if x == END else x + b" " for x in words]
-    data = np.frombuffer(b"".join(words), np.uint8).astype(np.uint64)
-    sizes = np.array([len(x) for x in words])
-    owner, starts = np.repeat(np.arange(len(words)), sizes), np.cumsum(sizes) - sizes
+def joints(words: list[bytes]) -> list[bytes]:
+    """The first byte of each word after the end of the word before and a space, which tells joints from words."""
+    return [before[-TAIL:] + b" " + word[:1] for before, word in zip(chain([b""], words), words, strict=False)]
+
+
+def context_keys(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes that parts stand for, the part of each byte, and its hashed contexts.
+
+    Words stand for what follows their first byte, a space included; joints for their last byte.
+    """
+    given = np.array([len(x) - 1 if b" " in x else 1 for x in parts])
+    parts = [x if x == END or b" " in x else x + b" " for x in parts]
+    data = np.frombuffer(b"".join(parts), np.uint8).astype(np.uint64)
+    sizes = np.array([len(x) for x in parts])
+    owner, starts = np.repeat(np.arange(len(parts)), sizes), np.cumsum(sizes) - sizes
     place = np.arange(len(data)) - starts[owner]
     keys, recent = np.zeros((CONTEXTS, len(data)), np.uint64), np.zeros(len(data), np.uint64)
     for back in range(1, CONTEXTS - 1):
@@ -95,11 +107,12 @@ def context_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
         recent = recent << np.uint64(8) | np.where(place >= back, before, 0)
         keys[back] = recent + np.uint64(1)
     powers = np.cumprod(np.full(int(sizes.max()), STEP | np.uint64(1)))
-    parts = np.cumsum(data * powers[place])
-    parts = np.r_[np.uint64(0), parts[:-1]]
-    keys[-1] = parts - parts[starts][owner] + place.astype(np.uint64)
-    keys = (keys + np.arange(CONTEXTS, dtype=np.uint64)[:, None]) * STEP
-    return data.astype(np.int64), owner, keys ^ (keys >> np.uint64(31))
+    sums = np.cumsum(data * powers[place])
+    sums = np.r_[np.uint64(0), sums[:-1]]
+    keys[-1] = sums - sums[starts][owner] + place.astype(np.uint64)
+    coded = place >= given[owner]
+    keys = (keys[:, coded] + np.arange(CONTEXTS, dtype=np.uint64)[:, None]) * STEP
+    return data[coded].astype(np.int64), owner[coded], keys ^ (keys >> np.uint64(31))
 
 
 def bit_path(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -115,21 +128,23 @@ def slots(keys: np.ndarray, node: np.ndarray) -> np.ndarray:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` and its count ``n`` in the rows of ``docs`` (``text``, ``learn``) to learn from, 0 if only others have it."""
+    """All words and joints with their counts in the rows of ``docs`` (``text``, ``learn``) to learn from.
+
+    Returns ``word``, ``joint`` (whether it is one) and ``n``, 0 if only other rows have it.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = Counter()
             for text, learn in zip(batch["text"].to_pylist(), batch["learn"].to_pylist(), strict=True):
-                if learn:
-                    found.update(spaced_words(text))
-                    found[END] += 1
-                else:
-                    found.update(dict.fromkeys(spaced_words(text), 0) | {END: 0})
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
-                                             ["word", "n"])
+                own = [*spaced_words(text), END]
+                for parts in (own, joints(own)):
+                    found.update(parts if learn else dict.fromkeys(parts, 0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.keys(), pa.binary()), pa.array([b" " in x for x in found], pa.bool_()),
+                 pa.array(found.values(), pa.int64())], ["word", "joint", "n"])
 
-    return (docs.select(F.col("text").cast("binary").alias("text"), "learn").mapInArrow(count, "word binary, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")))
+    return (docs.select(F.col("text").cast("binary").alias("text"), "learn")
+            .mapInArrow(count, "word binary, joint boolean, n long").groupBy("word", "joint").agg(F.sum("n").alias("n")))
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
@@ -140,7 +155,7 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], n
 
 
 def train_mixer(words: DataFrame) -> Mixer:
-    """A mixer from counted words (``word``, ``n``). What reaches the driver has a fixed size."""
+    """A mixer from counted words and joints (``word``, ``n``). What reaches the driver has a fixed size."""
     size = CONTEXTS << SLOT_BITS
     width = size // PIECES
 
@@ -160,11 +175,23 @@ def train_mixer(words: DataFrame) -> Mixer:
     def add(rows: pa.Table) -> pa.Table:
         where, counts = (rows[x].combine_chunks().flatten().to_numpy() for x in ("slots", "counts"))
         total = np.bincount(where, counts, width).astype(np.float32)
+        where = np.flatnonzero(total)
+        return pa.table({"piece": rows["piece"][:1], "slots": lists(where.astype(np.int32), np.array([len(where)])),
+                         "counts": lists(total[where], np.array([len(where)]))})
+
+    def packed(rows: pa.Table) -> pa.Table:
+        """All counts of a piece as bytes, which reach the driver as they are."""
+        where, counts = (add(rows)[x].combine_chunks().flatten().to_numpy() for x in ("slots", "counts"))
+        total = np.zeros(width, np.float32)
+        total[where] = counts
         return pa.table({"piece": rows["piece"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
     words = words.where("n > 0")
-    summed = (words.mapInArrow(count, "piece long, slots array<int>, counts array<float>")
-              .groupBy("piece").applyInArrow(add, "piece long, counts binary"))
+    # Tasks are summed up in teams first, so no task reads what all others sent.
+    piece = "piece long, slots array<int>, counts array<float>"
+    summed = (words.mapInArrow(count, piece).withColumn("team", F.floor(F.spark_partition_id() / TEAM))
+              .groupBy("piece", "team").applyInArrow(add, piece)
+              .groupBy("piece").applyInArrow(packed, "piece long, counts binary"))
     counts = np.zeros((2 * PIECES, width), np.float32)
     for row in summed.toLocalIterator():
         counts[row.piece] = np.frombuffer(row.counts, np.float32)
@@ -230,14 +257,15 @@ def text_scores(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"), "learn")
     words = settled(count_words(docs))
-    tokens, known = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    tokens, known = words.where("not joint").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     shared = docs.sparkSession.sparkContext.broadcast(train_mixer(words))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own, n in _batches(batches):
+            word = np.array([b" " not in x for x in own])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(own, pa.binary()), pa.array(n > 0).cast(pa.int64()),
-                 pa.array(np.log10((n + 1) / (tokens + known + 1))), pa.array(shared.value.bits(own)), pa.array(n)],
+                [pa.array(own, pa.binary()), pa.array(word & (n > 0)).cast(pa.int64()),
+                 pa.array(np.where(word, np.log10((n + 1) / (tokens + known + 1)), 0)), pa.array(shared.value.bits(own)), pa.array(n)],
                 ["word", "known", "base", "bits", "n"])
 
     rated = settled(words.mapInArrow(rate, "word binary, known long, base double, bits double, n long"))
@@ -252,10 +280,11 @@ def text_scores(docs: DataFrame) -> DataFrame:
             sums, sizes, lengths, others = [], [], [], []
             for text in batch["text"].to_pylist():
                 own = [*spaced_words(text), END]
-                found = np.fromiter(map(places.get, own, repeat(len(names))), np.int64, len(own))
-                sums.append(values[found].sum(axis=0))
                 sizes.append(len(own))
                 lengths.append(sum(map(len, own)) + len(own) - 1)
+                own += joints(own)
+                found = np.fromiter(map(places.get, own, repeat(len(names))), np.int64, len(own))
+                sums.append(values[found].sum(axis=0))
                 others.append([own[i] for i in np.flatnonzero(found == len(names))])
             sums = np.array(sums).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
