@@ -133,3 +133,13 @@ def test_version_reads_open_no_other_loads(spark, small, tmp_path):
     assert others
     found = versions.content(wh.rows(), wh.snapshots(), mid)
     assert found.count() == versions.content(t.warehouse_rows, t.snapshots, mid).count()
+
+
+def test_rows_are_sorted_only_after_the_shuffle_by_reading(spark, odd):
+    """A sort holds all rows of its task, so none may stand before that shuffle, where rows are widest."""
+    clean = readings.clean_readings(Tables(spark, odd).landed_records)
+    plan = clean._jdf.queryExecution().sparkPlan().toString().splitlines()
+    shuffle = next(i for i, line in enumerate(plan) if "RepartitionByExpression" in line or "REPARTITION_BY_COL" in line)
+    before = "\n".join(plan[shuffle:])
+    assert "ShuffledHashJoin" in before and "SortMergeJoin" not in before
+    assert not any("SortAggregate" in line and "max(struct" not in line for line in plan[shuffle:])
