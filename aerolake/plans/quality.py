@@ -12,7 +12,8 @@ from aerolake.sources.tables import LANDED_COLUMNS, Tables
 
 def dedup_landed_records(spark: SparkSession, root: str) -> DataFrame:
     """One copy of each distinct landed row (all seven columns, nulls equal)."""
-    return Tables(spark, root).landed_records.dropDuplicates()
+    landed = Tables(spark, root).landed_records
+    return readings.spread(landed, *landed.columns, expected=landed.count()).dropDuplicates()
 
 
 def local_measurement_day(spark: SparkSession, root: str) -> DataFrame:

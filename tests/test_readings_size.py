@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake.operators import readings
+from aerolake.plans import quality
 from aerolake.sources.tables import LANDED_RECORDS
 
 
@@ -25,3 +26,8 @@ def test_more_landed_rows_get_more_tasks(spark, folder):
     landed = spark.read.schema(LANDED_RECORDS).parquet(f"{folder}/landed_records.parquet")
     sizes = task_sizes(readings.clean_readings(landed))
     assert sum(sizes) == 4000 and max(sizes) < 200
+
+
+def test_copies_are_dropped_in_more_tasks(spark, folder):
+    sizes = task_sizes(quality.dedup_landed_records(spark, folder))
+    assert sum(sizes) == 4000 and max(sizes) < 200
