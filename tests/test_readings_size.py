@@ -28,6 +28,17 @@ def test_more_landed_rows_get_more_tasks(spark, folder):
     assert sum(sizes) == 4000 and max(sizes) < 200
 
 
+def test_small_partitions_are_not_merged_into_large_tasks(spark, folder):
+    landed = spark.read.schema(LANDED_RECORDS).parquet(f"{folder}/landed_records.parquet")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        sizes = task_sizes(readings.clean_readings(landed))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert sum(sizes) == 4000 and max(sizes) < 200
+
+
 def test_copies_are_dropped_in_more_tasks(spark, folder):
     sizes = task_sizes(quality.dedup_landed_records(spark, folder))
     assert sum(sizes) == 4000 and max(sizes) < 200
