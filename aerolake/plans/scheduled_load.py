@@ -53,9 +53,8 @@ def readings_of_days(landed: DataFrame, stations: DataFrame, days: DataFrame) ->
     routed = landed.withColumn("measurement_date", local_date("timestamp_measured")).join(table_names(stations), "station_number")
     wanted = days.select("table_name", F.col("partition_key").cast("date").alias("measurement_date"))
     on_days = routed.join(wanted, ["table_name", "measurement_date"], "left_semi")
-    newest = readings.newest_runs(landed.join(on_days.select(*KEY).distinct(), KEY, "left_semi"))
-    current = readings.normalised(on_days.join(newest, [*KEY, "run_id"], "left_semi"))
-    picked = readings.one_per_instant(current).drop("fetched_at").join(table_names(stations), "station_number")
+    current = readings.normalised(readings.of_runs(on_days, readings.newest_runs(landed)))
+    picked = readings.one_per_instant(current, expected=landed.count()).drop("fetched_at").join(table_names(stations), "station_number")
     return picked.withColumn("measurement_date", local_date("timestamp_measured"))
 
 

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake.operators import readings
-from aerolake.plans import quality
-from aerolake.sources.tables import LANDED_RECORDS
+from aerolake.plans import quality, scheduled_load
+from aerolake.sources.tables import LANDED_RECORDS, STATIONS
 
 
 @pytest.fixture
@@ -42,3 +42,12 @@ def test_small_partitions_are_not_merged_into_large_tasks(spark, folder):
 def test_copies_are_dropped_in_more_tasks(spark, folder):
     sizes = task_sizes(quality.dedup_landed_records(spark, folder))
     assert sum(sizes) == 4000 and max(sizes) < 200
+
+
+def test_reloaded_days_are_read_in_more_tasks(spark, folder):
+    landed = spark.read.schema(LANDED_RECORDS).parquet(f"{folder}/landed_records.parquet")
+    stations = spark.createDataFrame([(i, *[None] * 2, "north", *[None] * 8) for i in range(7)], STATIONS)
+    days = spark.createDataFrame([("air_quality.daily_north", f"2024-11-0{i}") for i in range(1, 5)],
+                                 "table_name STRING, partition_key STRING")
+    sizes = task_sizes(scheduled_load.readings_of_days(landed, stations, days))
+    assert sum(sizes) == 4000 and max(sizes) < 200
