@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aerolake.operators import readings
 from aerolake.plans import quality, scheduled_load
+from aerolake.sources import sinks
 from aerolake.sources.tables import LANDED_RECORDS, STATIONS
 
 
@@ -51,3 +52,13 @@ def test_reloaded_days_are_read_in_more_tasks(spark, folder):
                                  "table_name STRING, partition_key STRING")
     sizes = task_sizes(scheduled_load.readings_of_days(landed, stations, days))
     assert sum(sizes) == 4000 and max(sizes) < 200
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "WRITE_SIZE", "1KB")
+    before = spark.conf.get(sinks.TASK_SIZE)
+    rows = spark.read.schema(LANDED_RECORDS).parquet(f"{folder}/landed_records.parquet").repartition(8)
+    sinks.write_days(rows, f"{tmp_path}/out", "partition_key")
+    assert len(list((tmp_path / "out").glob("partition_key=*/*.parquet"))) > 1
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 4050
+    assert spark.conf.get(sinks.TASK_SIZE) == before
